@@ -153,3 +153,18 @@ def split_sentences(c) -> Column:
 def is_blank(c) -> Column:
     """True when the text is null or holds no non-whitespace character."""
     return _col(c).isNull() | ~_col(c).rlike(f"[^{WS_CLASS}]")
+
+
+def explode_tokens(arr: Column) -> Column:
+    """Explode an array of tokens; callers drop the null row an empty array yields.
+
+    The outer form is used on purpose: a plain explode makes the optimizer add
+    a ``size(array) > 0`` filter that re-evaluates the whole text-cleaning
+    expression a second time.
+    """
+    return F.explode_outer(arr)
+
+
+def posexplode_tokens(arr: Column) -> Column:
+    """Positional form of :func:`explode_tokens`."""
+    return F.posexplode_outer(arr)

@@ -37,5 +37,7 @@ def preview(df: DataFrame, id_col: str, n: int = 20) -> DataFrame:
 
 def sentences(df: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """One row per (id, position, sentence), positions from 0 in text order."""
-    return df.select(id_col, F.posexplode(T.split_sentences(text_col)).alias("position", "sentence")) \
+    return df.select(id_col, T.posexplode_tokens(T.split_sentences(text_col))
+                      .alias("position", "sentence")) \
+        .where(F.col("sentence").isNotNull()) \
         .select(id_col, F.col("position").cast("int"), "sentence")

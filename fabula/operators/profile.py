@@ -153,7 +153,8 @@ def kde_grid(df: DataFrame, value: str, points: int, pad: float, by=()) -> DataF
 
 def top_tokens(df: DataFrame, text_col: str, id_col: str, n: int = 30) -> DataFrame:
     """The n most frequent lowercased whitespace tokens; ties to the earliest occurrence."""
-    toks = df.select(id_col, F.posexplode(T.raw_tokens(text_col)).alias("pos", "token"))
+    toks = df.select(id_col, T.posexplode_tokens(T.raw_tokens(text_col)).alias("pos", "token")) \
+        .where(F.col("token").isNotNull())
     counts = toks.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct(F.col(id_col), F.col("pos"))).alias("_first"))
@@ -204,7 +205,8 @@ def vocabulary_reduction(df: DataFrame, text_col: str) -> DataFrame:
         F.struct(F.lit("raw").alias("variant"), F.col("raw").alias("t")),
         F.struct(F.lit("neural").alias("variant"), F.col("neural").alias("t")),
         F.struct(F.lit("classical").alias("variant"), F.col("classical").alias("t")))).alias("v")) \
-        .select("v.variant", F.explode("v.t").alias("token"))
+        .select("v.variant", T.explode_tokens(F.col("v.t")).alias("token")) \
+        .where(F.col("token").isNotNull())
     sizes = toks.distinct().groupBy("variant").agg(F.count(F.lit(1)).alias("vocabulary"))
     variants = df.sparkSession.createDataFrame(
         [("raw", 0), ("neural", 1), ("classical", 2)], "variant string, ord int")

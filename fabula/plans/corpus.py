@@ -171,7 +171,8 @@ def approx_length_by_label(spark: SparkSession, data_dir: str,
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct lowercased raw tokens, per genre and overall."""
     df = session.spread(plots(spark, data_dir).select(LABEL, TEXT))
-    toks = df.select(LABEL, F.explode(T.raw_tokens(TEXT)).alias("token"))
+    toks = df.select(LABEL, T.explode_tokens(T.raw_tokens(TEXT)).alias("token")) \
+        .where(F.col("token").isNotNull())
     per_label = df.where(F.col(LABEL).isNotNull()).groupBy(LABEL) \
         .agg(F.count(F.lit(1)).alias("n_plots"))
     sizes = toks.where(F.col(LABEL).isNotNull()).groupBy(LABEL) \
