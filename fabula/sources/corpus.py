@@ -60,7 +60,9 @@ def read_corpus_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV with standard quoting; nulls as empty fields and empty strings quoted."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("quoteAll", False).option("emptyValue", '""').csv(path))
+     .option("quoteAll", False).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> None:
