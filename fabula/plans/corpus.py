@@ -7,14 +7,12 @@ tables and returns a DataFrame; nothing is collected except tiny aggregates
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabula import session
 from fabula.functions import text as T
-from fabula.functions.lexicons import GENRES
+from fabula.functions.lexicons import GENRES, STOPWORDS
 from fabula.operators import corpus as C
 from fabula.operators import profile as P
 from fabula.operators import sampling as S
@@ -219,3 +217,88 @@ def abstractive_summaries(spark: SparkSession, data_dir: str, make_fn=None) -> D
     df = session.spread(plots(spark, data_dir).select(ID, TEXT))
     return U.model_summary(df, TEXT, make_fn, "abstractive_summary", 90, 30) \
         .select(ID, "abstractive_summary")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views by name) that
+# state exactly what some of the jobs above return; the tests compare them.
+
+_WS = T.WS_CLASS
+_NEURAL_SQL = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(summary, '')), "
+    f"'<[^>]+>', ' ', 'g'), 'http[^{_WS}]+|www\\.[^{_WS}]+', ' ', 'g'), "
+    f"'[^a-z0-9''{_WS}]', ' ', 'g'), '[{_WS}]+', ' ', 'g'))")
+_STOPWORDS_SQL = "[" + ", ".join(f"'{w}'" for w in STOPWORDS) + "]"
+_WORD_COUNT_SQL = f"len(regexp_extract_all(coalesce(summary, ''), '[^{_WS}]+'))"
+
+CLEAN_SUMMARIES_SQL = f"""
+WITH n AS (SELECT plot_id, summary, {_NEURAL_SQL} AS neural FROM plots)
+SELECT plot_id,
+       array_to_string(list_filter(string_split(neural, ' '),
+                       lambda x: x <> '' AND NOT list_contains({_STOPWORDS_SQL}, x)), ' ')
+         AS text_clean_classical,
+       neural AS text_clean_neural,
+       CAST({_WORD_COUNT_SQL} AS INTEGER) AS text_word_count
+FROM n
+"""
+
+LENGTH_BY_LABEL_SQL = f"""
+SELECT genre, avg(wc) AS mean, median(wc)::DOUBLE AS median, min(wc)::INTEGER AS min,
+       max(wc)::INTEGER AS max, count(*)::BIGINT AS n
+FROM (SELECT genre, {_WORD_COUNT_SQL} AS wc FROM plots) WHERE genre IS NOT NULL GROUP BY genre
+"""
+
+LENGTH_STATS_SQL = f"""
+SELECT avg(wc) AS mean, median(wc)::DOUBLE AS median, min(wc)::INTEGER AS min, max(wc)::INTEGER AS max
+FROM (SELECT {_WORD_COUNT_SQL} AS wc FROM plots)
+"""
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, genre ASC NULLS LAST) AS INTEGER) AS rank,
+       genre, n, 100.0 * n / sum(n) OVER () AS pct
+FROM (SELECT genre, count(*)::BIGINT AS n FROM plots GROUP BY genre)
+"""
+
+MISSING_BY_COLUMN_SQL = """
+UNPIVOT (SELECT count(*) - count(plot_id) AS plot_id, count(*) - count(title) AS title,
+                count(*) - count(summary) AS summary, count(*) - count(genre) AS genre,
+                count(*) - count(release_year) AS release_year, count(*) - count(source) AS source,
+                count(*) - count(updated_at) AS updated_at FROM plots)
+ON COLUMNS(*) INTO NAME column_name VALUE missing
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT (count(*) - (SELECT count(*) FROM (SELECT DISTINCT title, summary, genre, release_year
+                                          FROM plots)))::BIGINT AS duplicate_rows FROM plots
+"""
+
+TOP_WORDS_SQL = f"""
+WITH t AS (
+  SELECT plot_id, u.pos, u.token
+  FROM plots, LATERAL (SELECT unnest(generate_series(1, len(toks))) AS pos, unnest(toks) AS token
+                       FROM (SELECT list_filter(regexp_split_to_array(lower(coalesce(summary, '')),
+                                                 '[{_WS}]+'), lambda x: x <> '') AS toks)) u
+), c AS (SELECT token, count(*)::BIGINT AS n, min((plot_id, pos)) AS first FROM t GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, first) AS INTEGER) AS rank, token, n
+FROM c ORDER BY n DESC, first LIMIT 30
+"""
+
+SPLIT_SIZES_SQL = """
+WITH c AS (SELECT genre, count(*) AS n FROM plots
+           WHERE genre IN ('Action', 'Comedy', 'Horror', 'Romance') GROUP BY genre),
+tot AS (SELECT sum(n) AS n, ceil(0.2 * sum(n)) AS t FROM c),
+t1 AS (SELECT c.genre, c.n, tot.t * c.n / tot.n AS exact FROM c, tot),
+t2 AS (SELECT genre, n, floor(exact) + CASE WHEN row_number() OVER (ORDER BY exact - floor(exact) DESC, genre)
+                 <= (SELECT t FROM tot) - (SELECT sum(floor(exact)) FROM t1) THEN 1 ELSE 0 END AS test
+       FROM t1),
+r AS (SELECT genre, n - test AS rest, test FROM t2),
+v0 AS (SELECT ceil(0.125 * sum(rest)) AS v, sum(rest) AS m FROM r),
+v1 AS (SELECT r.genre, r.rest, r.test, v0.v * r.rest / v0.m AS exact FROM r, v0),
+v2 AS (SELECT genre, rest, test, floor(exact) + CASE WHEN row_number() OVER (ORDER BY exact - floor(exact) DESC, genre)
+                 <= (SELECT v FROM v0) - (SELECT sum(floor(exact)) FROM v1) THEN 1 ELSE 0 END AS validation
+       FROM v1),
+s AS (SELECT 'test' AS split, sum(test) AS n FROM v2 UNION ALL
+      SELECT 'validation', sum(validation) FROM v2 UNION ALL
+      SELECT 'train', sum(rest - validation) FROM v2)
+SELECT split, n::BIGINT AS n, 100.0 * n / sum(n) OVER () AS pct FROM s
+"""

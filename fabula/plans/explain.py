@@ -91,3 +91,33 @@ def feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     _, weights = model_tables(spark, data_dir)
     return X.cloud_weights(X.top_terms(weights, 15))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+TOP_FEATURES_SQL = """
+SELECT model, genre, rank::INTEGER AS rank, term, score FROM (
+  SELECT model, genre, term, weight AS score,
+         row_number() OVER (PARTITION BY model, genre ORDER BY weight DESC, term) AS rank
+  FROM (SELECT DISTINCT model, genre, term, weight FROM model_weights) WHERE term IS NOT NULL)
+WHERE rank <= 15
+"""
+
+DISAGREEMENT_STATS_SQL = """
+WITH m AS (SELECT b.*, l.lstm_prediction FROM baseline_predictions b
+           LEFT JOIN lstm_predictions l USING (plot_id)),
+d AS (SELECT *, len(list_distinct(list_filter([naive_bayes_prediction, logistic_regression_prediction,
+                                                linear_svm_prediction, lstm_prediction],
+                                               lambda x: x IS NOT NULL))) AS u,
+             coalesce(naive_bayes_prediction <> genre, true) AND
+             coalesce(logistic_regression_prediction <> genre, true) AND
+             coalesce(linear_svm_prediction <> genre, true) AND
+             coalesce(lstm_prediction <> genre, true) AS all_wrong
+      FROM m)
+SELECT (SELECT count(*) FROM m)::BIGINT AS total,
+       count(*)::BIGINT AS disagreements,
+       CASE WHEN (SELECT count(*) FROM m) = 0 THEN 0.0
+            ELSE 100.0 * count(*) / (SELECT count(*) FROM m) END AS pct,
+       (count(*) FILTER (WHERE all_wrong))::BIGINT AS all_wrong
+FROM d WHERE u >= 2
+"""

@@ -197,3 +197,68 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.first("model").alias("model"),
         F.max_by("epoch", F.struct(F.col("val_accuracy"), -F.col("epoch"))).alias("best_epoch"),
         F.max("val_accuracy").alias("best_val_accuracy"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_LONG_PREDICTIONS_SQL = """
+SELECT 'naive_bayes' AS model, genre AS truth, naive_bayes_prediction AS prediction FROM baseline_predictions
+UNION ALL SELECT 'logistic_regression', genre, logistic_regression_prediction FROM baseline_predictions
+UNION ALL SELECT 'linear_svm', genre, linear_svm_prediction FROM baseline_predictions
+UNION ALL SELECT 'lstm', genre, lstm_prediction FROM lstm_predictions
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({_LONG_PREDICTIONS_SQL}),
+m AS (SELECT DISTINCT model FROM p),
+l AS (SELECT unnest(['Action', 'Comedy', 'Horror', 'Romance']) AS label)
+SELECT m.model, a.label AS actual, b.label AS predicted,
+       (SELECT count(*) FROM p WHERE p.model = m.model AND p.truth = a.label
+                                 AND p.prediction = b.label)::BIGINT AS n
+FROM m, l a, l b
+"""
+
+OVERALL_METRICS_SQL = f"""
+WITH p AS ({_LONG_PREDICTIONS_SQL}),
+labels AS (SELECT DISTINCT model, truth AS label FROM p WHERE truth IS NOT NULL
+           UNION SELECT DISTINCT model, prediction FROM p WHERE prediction IS NOT NULL),
+per AS (SELECT l.model, l.label,
+               count(*) FILTER (WHERE p.truth = l.label AND p.prediction = l.label) AS tp,
+               count(*) FILTER (WHERE p.prediction = l.label) AS pred,
+               count(*) FILTER (WHERE p.truth = l.label) AS support
+        FROM labels l JOIN p ON p.model = l.model GROUP BY l.model, l.label),
+prf AS (SELECT model, label, support,
+               CASE WHEN pred = 0 THEN 0 ELSE tp / pred END AS pr,
+               CASE WHEN support = 0 THEN 0 ELSE tp / support END AS rc FROM per),
+f AS (SELECT model, support, CASE WHEN pr + rc = 0 THEN 0 ELSE 2 * pr * rc / (pr + rc) END AS f1 FROM prf),
+agg AS (SELECT model, avg(f1) AS macro_f1, sum(f1 * support) / sum(support) AS weighted_f1
+        FROM f GROUP BY model)
+SELECT p.model, count(*)::BIGINT AS n,
+       (count(*) FILTER (WHERE p.truth = p.prediction)) / count(*) AS accuracy,
+       agg.macro_f1, agg.weighted_f1
+FROM p JOIN agg USING (model) GROUP BY p.model, agg.macro_f1, agg.weighted_f1
+"""
+
+MERGE_PREDICTIONS_SQL = """
+SELECT b.plot_id, b.summary, b.genre, b.naive_bayes_prediction, b.logistic_regression_prediction,
+       b.linear_svm_prediction, l.lstm_prediction
+FROM baseline_predictions b LEFT JOIN lstm_predictions l USING (plot_id)
+"""
+
+BEST_EPOCH_SQL = """
+WITH h AS (SELECT DISTINCT * FROM training_history WHERE val_accuracy IS NOT NULL),
+b AS (SELECT run_id, max(val_accuracy) AS best FROM h GROUP BY run_id)
+SELECT h.run_id, any_value(h.model) AS model, min(h.epoch)::INTEGER AS best_epoch,
+       any_value(b.best) AS best_val_accuracy
+FROM h JOIN b ON h.run_id = b.run_id AND h.val_accuracy = b.best GROUP BY h.run_id
+"""
+
+SAVED_MODEL_INVENTORY_SQL = """
+WITH w AS (SELECT model, count(DISTINCT genre) AS n_genres,
+                  count(DISTINCT genre) FILTER (WHERE term IS NULL) AS with_icpt,
+                  count(*) FILTER (WHERE term IS NOT NULL) AS n_weights
+           FROM (SELECT DISTINCT model, genre, term, weight FROM model_weights) GROUP BY model),
+v AS (SELECT model, count(DISTINCT term) AS n_terms FROM model_vocab GROUP BY model)
+SELECT w.model, n_genres::INTEGER AS n_genres, n_terms::BIGINT AS n_terms, n_weights::BIGINT AS n_weights
+FROM w JOIN v USING (model) WHERE n_genres = with_icpt
+"""

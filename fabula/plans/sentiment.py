@@ -30,3 +30,23 @@ def sentiment_by_genre(spark: SparkSession, data_dir: str, output_dir: str | Non
     write_table(stats, f"{out}/sentiment_stats")
     write_table(P.kde_grid(scored, "sentiment", 100, 2.0, [LABEL]), f"{out}/sentiment_density")
     return stats
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _words_sql(words) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+DOCUMENT_SENTIMENT_SQL = f"""
+WITH t AS (SELECT plot_id, genre,
+                  list_filter(regexp_split_to_array(lower(coalesce(summary, '')), '[{Se.T.WS_CLASS}]+'),
+                              lambda x: x <> '') AS toks FROM plots)
+SELECT plot_id, genre, len(toks)::INTEGER AS n_tokens,
+       len(list_filter(toks, lambda x: list_contains({_words_sql(Se.POSITIVE_WORDS)}, x)))::INTEGER AS pos,
+       len(list_filter(toks, lambda x: list_contains({_words_sql(Se.NEGATIVE_WORDS)}, x)))::INTEGER AS neg,
+       (len(list_filter(toks, lambda x: list_contains({_words_sql(Se.POSITIVE_WORDS)}, x)))
+        - len(list_filter(toks, lambda x: list_contains({_words_sql(Se.NEGATIVE_WORDS)}, x))))
+        / greatest(len(toks), 1) AS sentiment
+FROM t
+"""
