@@ -224,18 +224,18 @@ def abstractive_summaries(spark: SparkSession, data_dir: str, make_fn=None) -> D
 # state exactly what some of the jobs above return; the tests compare them.
 
 _WS = T.WS_CLASS
-_NEURAL_SQL = (
+NEURAL_SQL = (
     "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(coalesce(summary, '')), "
     f"'<[^>]+>', ' ', 'g'), 'http[^{_WS}]+|www\\.[^{_WS}]+', ' ', 'g'), "
     f"'[^a-z0-9''{_WS}]', ' ', 'g'), '[{_WS}]+', ' ', 'g'))")
-_STOPWORDS_SQL = "[" + ", ".join(f"'{w}'" for w in STOPWORDS) + "]"
+STOPWORDS_SQL = "[" + ", ".join(f"'{w}'" for w in STOPWORDS) + "]"
 _WORD_COUNT_SQL = f"len(regexp_extract_all(coalesce(summary, ''), '[^{_WS}]+'))"
 
 CLEAN_SUMMARIES_SQL = f"""
-WITH n AS (SELECT plot_id, summary, {_NEURAL_SQL} AS neural FROM plots)
+WITH n AS (SELECT plot_id, summary, {NEURAL_SQL} AS neural FROM plots)
 SELECT plot_id,
        array_to_string(list_filter(string_split(neural, ' '),
-                       lambda x: x <> '' AND NOT list_contains({_STOPWORDS_SQL}, x)), ' ')
+                       lambda x: x <> '' AND NOT list_contains({STOPWORDS_SQL}, x)), ' ')
          AS text_clean_classical,
        neural AS text_clean_neural,
        CAST({_WORD_COUNT_SQL} AS INTEGER) AS text_word_count

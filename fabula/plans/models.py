@@ -14,6 +14,7 @@ from fabula.functions.lexicons import GENRES
 from fabula.operators import evaluate as E
 from fabula.operators import features as Fe
 from fabula.operators import linear as L
+from fabula.plans import corpus as corpus_sql
 from fabula.plans.corpus import ID, LABEL, plots
 from fabula.plans.features import cleaned, corpus_vocabulary, term_table
 
@@ -262,3 +263,27 @@ v AS (SELECT model, count(DISTINCT term) AS n_terms FROM model_vocab GROUP BY mo
 SELECT w.model, n_genres::INTEGER AS n_genres, n_terms::BIGINT AS n_terms, n_weights::BIGINT AS n_weights
 FROM w JOIN v USING (model) WHERE n_genres = with_icpt
 """
+
+PREDICT_LINEAR_SQL = """
+WITH n AS (SELECT plot_id, {neural} AS neural FROM plots),
+c AS (SELECT plot_id, array_to_string(list_filter(string_split(neural, ' '),
+        lambda x: x <> '' AND NOT list_contains({stopwords}, x)), ' ') AS classical FROM n),
+w AS (SELECT plot_id, regexp_extract_all(classical, '[a-z0-9]{{2,}}') AS words FROM c),
+t AS (SELECT plot_id, list_concat(words, list_transform(generate_series(1, len(words) - 1),
+        lambda i: words[i] || ' ' || words[i + 1])) AS terms FROM w),
+tc AS (SELECT plot_id, term, count(*) AS cnt FROM (SELECT plot_id, unnest(terms) AS term FROM t)
+       GROUP BY plot_id, term),
+v AS (SELECT DISTINCT model, term, idf FROM model_vocab),
+ww AS (SELECT DISTINCT model, genre, term, weight FROM model_weights),
+f AS (SELECT tc.plot_id, v.model, tc.term, (1 + ln(cnt)) * idf AS raw FROM tc JOIN v USING (term)),
+fn AS (SELECT plot_id, model, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY plot_id, model)) AS x
+       FROM f),
+dots AS (SELECT plot_id, fn.model, genre, sum(x * weight) AS s
+         FROM fn JOIN ww ON fn.model = ww.model AND fn.term = ww.term GROUP BY plot_id, fn.model, genre),
+base AS (SELECT p.plot_id, i.model, i.genre, i.weight AS icpt
+         FROM plots p, (SELECT model, genre, weight FROM ww WHERE term IS NULL) i),
+sc AS (SELECT base.plot_id, base.model, base.genre, icpt + coalesce(s, 0) AS score
+       FROM base LEFT JOIN dots USING (plot_id, model, genre))
+SELECT plot_id, model, arg_min(genre, (-round(score, 10), genre)) AS prediction
+FROM sc GROUP BY plot_id, model
+""".format(neural=corpus_sql.NEURAL_SQL, stopwords=corpus_sql.STOPWORDS_SQL)
