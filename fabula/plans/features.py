@@ -74,3 +74,36 @@ def token_sequences(spark: SparkSession, data_dir: str, max_words: int = 15000,
     docs = cleaned(plots(spark, data_dir))
     index = Fe.fit_word_index(docs, "neural", ID, max_words)
     return Fe.to_sequences(docs, index, "neural", ID, max_len)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+def _term_counts_cte() -> str:
+    from fabula.plans.corpus import NEURAL_SQL, STOPWORDS_SQL
+    return f"""
+n AS (SELECT plot_id, {NEURAL_SQL} AS neural FROM plots),
+c AS (SELECT plot_id, array_to_string(list_filter(string_split(neural, ' '),
+        lambda x: x <> '' AND NOT list_contains({STOPWORDS_SQL}, x)), ' ') AS classical FROM n),
+w AS (SELECT plot_id, regexp_extract_all(classical, '[a-z0-9]{{2,}}') AS words FROM c),
+t AS (SELECT plot_id, list_concat(words, list_transform(generate_series(1, len(words) - 1),
+        lambda i: words[i] || ' ' || words[i + 1])) AS terms FROM w),
+tc AS (SELECT plot_id, term, count(*) AS cnt FROM (SELECT plot_id, unnest(terms) AS term FROM t)
+       GROUP BY plot_id, term),
+s AS (SELECT term, count(*) AS df, sum(cnt) AS total_count FROM tc GROUP BY term),
+v AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_id, df::BIGINT AS df,
+             total_count::BIGINT AS total_count,
+             ln((1 + (SELECT count(*) FROM plots)) / (1 + df)) + 1 AS idf
+      FROM s WHERE df >= 2 AND df <= 0.95 * (SELECT count(*) FROM plots))"""
+
+
+FIT_VOCABULARY_SQL = f"""
+WITH {_term_counts_cte()}
+SELECT term, term_id, df, total_count FROM v
+"""
+
+TFIDF_FEATURES_SQL = f"""
+WITH {_term_counts_cte()},
+f AS (SELECT plot_id, term_id, (1 + ln(cnt)) * idf AS raw FROM tc JOIN v USING (term)),
+fn AS (SELECT plot_id, term_id, raw / sqrt(sum(raw * raw) OVER (PARTITION BY plot_id)) AS weight FROM f)
+SELECT p.plot_id, fn.term_id, fn.weight FROM plots p LEFT JOIN fn USING (plot_id)
+"""

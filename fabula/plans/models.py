@@ -287,3 +287,39 @@ sc AS (SELECT base.plot_id, base.model, base.genre, icpt + coalesce(s, 0) AS sco
 SELECT plot_id, model, arg_min(genre, (-round(score, 10), genre)) AS prediction
 FROM sc GROUP BY plot_id, model
 """.format(neural=corpus_sql.NEURAL_SQL, stopwords=corpus_sql.STOPWORDS_SQL)
+
+MAJORITY_VOTE_SQL = """
+WITH m AS (SELECT b.plot_id, [b.naive_bayes_prediction, b.logistic_regression_prediction,
+                              b.linear_svm_prediction, l.lstm_prediction] AS p
+           FROM baseline_predictions b LEFT JOIN lstm_predictions l USING (plot_id)),
+u AS (SELECT plot_id, unnest(p) AS label, unnest(generate_series(1, 4)) AS pos FROM m),
+c AS (SELECT plot_id, label, count(*) AS n, min(pos) AS first FROM u WHERE label IS NOT NULL
+      GROUP BY plot_id, label)
+SELECT m.plot_id, arg_max(c.label, (c.n, -c.first)) AS vote, coalesce(max(c.n), 0)::INTEGER AS votes,
+       4 AS n_models
+FROM m LEFT JOIN c USING (plot_id) GROUP BY m.plot_id
+"""
+
+CLASS_REPORT_SQL = f"""
+WITH p AS ({_LONG_PREDICTIONS_SQL}),
+l AS (SELECT m.model, x.label FROM (SELECT DISTINCT model FROM p) m,
+      (SELECT unnest(['Action', 'Comedy', 'Horror', 'Romance']) AS label) x),
+per AS (SELECT l.model, l.label,
+               count(*) FILTER (WHERE p.truth = l.label AND p.prediction = l.label) AS tp,
+               count(*) FILTER (WHERE p.prediction = l.label) AS pred,
+               count(*) FILTER (WHERE p.truth = l.label) AS support
+        FROM l JOIN p ON p.model = l.model GROUP BY l.model, l.label),
+prf AS (SELECT model, label, support, CASE WHEN pred = 0 THEN 0 ELSE tp / pred END AS precision,
+               CASE WHEN support = 0 THEN 0 ELSE tp / support END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0
+                     ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM prf)
+SELECT model, label, precision, recall, f1, support::BIGINT AS support FROM f
+UNION ALL
+SELECT model, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM f GROUP BY model
+UNION ALL
+SELECT model, 'weighted avg',
+       CASE WHEN sum(support) = 0 THEN 0 ELSE sum(precision * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0 ELSE sum(recall * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0 ELSE sum(f1 * support) / sum(support) END,
+       sum(support)::BIGINT FROM f GROUP BY model
+"""
