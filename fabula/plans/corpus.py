@@ -302,3 +302,32 @@ s AS (SELECT 'test' AS split, sum(test) AS n FROM v2 UNION ALL
       SELECT 'train', sum(rest - validation) FROM v2)
 SELECT split, n::BIGINT AS n, 100.0 * n / sum(n) OVER () AS pct FROM s
 """
+
+LENGTH_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT {_WORD_COUNT_SQL} AS wc FROM plots),
+b AS (SELECT min(wc)::DOUBLE AS lo, max(wc)::DOUBLE AS hi, (max(wc) - min(wc)) / 30.0 AS w FROM v),
+g AS (SELECT unnest(generate_series(1, 30)) AS bin),
+c AS (SELECT CASE WHEN b.w = 0 THEN 1 ELSE least(floor((wc - b.lo) / b.w)::INTEGER + 1, 30) END AS bin,
+             count(*) AS n FROM v, b GROUP BY 1)
+SELECT g.bin::INTEGER AS bin, b.lo + (g.bin - 1) * b.w AS lower,
+       CASE WHEN g.bin = 30 THEN b.hi ELSE b.lo + g.bin * b.w END AS upper,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM g CROSS JOIN b LEFT JOIN c USING (bin)
+"""
+
+LENGTH_BOX_STATS_SQL = f"""
+WITH v AS (SELECT genre, {_WORD_COUNT_SQL} AS wc FROM plots WHERE genre IS NOT NULL),
+q AS (SELECT genre, count(*)::BIGINT AS n, quantile_cont(wc, 0.25) AS q1, quantile_cont(wc, 0.5) AS median,
+             quantile_cont(wc, 0.75) AS q3 FROM v GROUP BY genre),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.genre, f.n, f.q1, f.median, f.q3,
+       min(wc) FILTER (WHERE wc >= lo)::INTEGER AS lower_whisker,
+       max(wc) FILTER (WHERE wc <= hi)::INTEGER AS upper_whisker,
+       (count(*) FILTER (WHERE wc < lo OR wc > hi))::BIGINT AS outliers
+FROM f JOIN v USING (genre) GROUP BY f.genre, f.n, f.q1, f.median, f.q3
+"""
+
+CORPUS_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY plot_id) AS INTEGER) AS rank, * FROM plots
+ORDER BY plot_id LIMIT 20
+"""

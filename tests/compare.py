@@ -1,9 +1,12 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime
 import math
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
