@@ -64,3 +64,11 @@ def test_ngram_terms(spark):
     df = _frame(spark, ["it's red fox", "a", ""])
     got = [r.t for r in df.select(T.ngram_terms("s").alias("t")).orderBy(F.lit(1)).collect()]
     assert sorted(map(tuple, got)) == sorted([("it", "red", "fox", "it red", "red fox"), (), ()])
+
+
+def test_text_jobs_stay_in_the_jvm(spark, sf):
+    from fabula.plans import corpus, models
+    for job in (corpus.clean_summaries, corpus.top_words, corpus.extractive_summaries,
+                models.predict_linear):
+        plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
