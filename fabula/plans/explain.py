@@ -121,3 +121,51 @@ SELECT (SELECT count(*) FROM m)::BIGINT AS total,
        (count(*) FILTER (WHERE all_wrong))::BIGINT AS all_wrong
 FROM d WHERE u >= 2
 """
+
+_DISAGREEMENTS_SQL = """
+SELECT * FROM (
+  SELECT b.*, l.lstm_prediction,
+         len(list_distinct(list_filter([b.naive_bayes_prediction, b.logistic_regression_prediction,
+                                        b.linear_svm_prediction, l.lstm_prediction],
+                                       lambda x: x IS NOT NULL))) AS num_unique_predictions
+  FROM baseline_predictions b LEFT JOIN lstm_predictions l USING (plot_id))
+WHERE num_unique_predictions >= 2
+"""
+
+DISAGREEMENT_CONFUSION_SQL = f"""
+WITH d AS ({_DISAGREEMENTS_SQL}),
+p AS (SELECT 'naive_bayes' AS model, genre, naive_bayes_prediction AS pred FROM d
+      UNION ALL SELECT 'logistic_regression', genre, logistic_regression_prediction FROM d
+      UNION ALL SELECT 'linear_svm', genre, linear_svm_prediction FROM d
+      UNION ALL SELECT 'lstm', genre, lstm_prediction FROM d),
+m AS (SELECT unnest(['naive_bayes', 'logistic_regression', 'linear_svm', 'lstm']) AS model),
+l AS (SELECT unnest(['Action', 'Comedy', 'Horror', 'Romance']) AS label)
+SELECT m.model, a.label AS actual, b.label AS predicted,
+       CASE WHEN a.label = b.label THEN 0 ELSE
+         (SELECT count(*) FROM p WHERE p.model = m.model AND p.genre = a.label AND p.pred = b.label)
+       END::BIGINT AS n
+FROM m, l a, l b
+"""
+
+
+def _cue_lists_sql() -> str:
+    from fabula.functions.lexicons import GENRE_CUES
+    return "map {" + ", ".join(
+        f"'{k}': [" + ", ".join(f"'{w}'" for w in ws) + "]" for k, ws in GENRE_CUES.items()) + "}"
+
+
+KEYWORD_EVIDENCE_SQL = f"""
+WITH d AS ({_DISAGREEMENTS_SQL}),
+t AS (SELECT plot_id, list_filter(regexp_split_to_array(lower(coalesce(summary, '')),
+                                  '[\\t-\\r\\x1c-\\x1f\\x85\\p{{Z}}]+'), lambda x: x <> '') AS toks,
+             list_distinct(list_filter([lower(naive_bayes_prediction), lower(logistic_regression_prediction),
+                                        lower(linear_svm_prediction), lower(lstm_prediction)],
+                           lambda p: p IN ('action', 'comedy', 'horror', 'romance'))) AS labels
+      FROM d),
+e AS (SELECT plot_id, toks, unnest(labels) AS predicted_label FROM t),
+cues AS (SELECT {_cue_lists_sql()} AS m)
+SELECT plot_id, predicted_label,
+       list_filter(cues.m[predicted_label], lambda w: list_contains(toks, w))[1:6] AS evidence
+FROM e, cues
+WHERE len(list_filter(cues.m[predicted_label], lambda w: list_contains(toks, w))) > 0
+"""

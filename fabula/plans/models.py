@@ -323,3 +323,46 @@ SELECT model, 'weighted avg',
        CASE WHEN sum(support) = 0 THEN 0 ELSE sum(f1 * support) / sum(support) END,
        sum(support)::BIGINT FROM f GROUP BY model
 """
+
+F1_BY_LABEL_SQL = f"""
+WITH r AS ({CLASS_REPORT_SQL})
+SELECT label,
+       round_even(max(f1) FILTER (WHERE model = 'naive_bayes'), 3) AS naive_bayes,
+       round_even(max(f1) FILTER (WHERE model = 'logistic_regression'), 3) AS logistic_regression,
+       round_even(max(f1) FILTER (WHERE model = 'linear_svm'), 3) AS linear_svm,
+       round_even(max(f1) FILTER (WHERE model = 'lstm'), 3) AS lstm
+FROM r WHERE label IN ('Action', 'Comedy', 'Horror', 'Romance') GROUP BY label
+"""
+
+COMPARE_MODELS_SQL = f"""
+WITH m AS ({OVERALL_METRICS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY accuracy DESC, macro_f1 DESC, model) AS INTEGER) AS rank,
+       model, accuracy, macro_f1, weighted_f1, CAST(NULL AS DOUBLE) AS validation_accuracy
+FROM m
+"""
+
+FIT_NAIVE_BAYES_SQL = """
+WITH ind AS (SELECT * FROM plots WHERE genre IN ('Action', 'Comedy', 'Horror', 'Romance')),
+n AS (SELECT plot_id, genre, {neural} AS neural FROM ind),
+c AS (SELECT plot_id, genre, array_to_string(list_filter(string_split(neural, ' '),
+        lambda x: x <> '' AND NOT list_contains({stopwords}, x)), ' ') AS classical FROM n),
+w AS (SELECT plot_id, genre, regexp_extract_all(classical, '[a-z0-9]{{2,}}') AS words FROM c),
+t AS (SELECT plot_id, genre, list_concat(words, list_transform(generate_series(1, len(words) - 1),
+        lambda i: words[i] || ' ' || words[i + 1])) AS terms FROM w),
+tc AS (SELECT plot_id, genre, term, count(*) AS cnt FROM (SELECT plot_id, genre, unnest(terms) AS term FROM t)
+       GROUP BY plot_id, genre, term),
+s AS (SELECT term, count(*) AS df FROM tc GROUP BY term),
+v AS (SELECT term, ln((1 + (SELECT count(*) FROM ind)) / (1 + df)) + 1 AS idf FROM s
+      WHERE df >= 2 AND df <= 0.95 * (SELECT count(*) FROM ind)),
+f AS (SELECT plot_id, genre, term, (1 + ln(cnt)) * idf AS raw FROM tc JOIN v USING (term)),
+fn AS (SELECT plot_id, genre, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY plot_id)) AS x FROM f),
+sc AS (SELECT genre, term, sum(x) AS s FROM fn GROUP BY genre, term),
+tot AS (SELECT genre, sum(s) AS tot FROM sc GROUP BY genre),
+g AS (SELECT DISTINCT genre FROM ind),
+grid AS (SELECT g.genre, v.term FROM g, v)
+SELECT grid.genre, grid.term,
+       ln((coalesce(sc.s, 0) + 1) / (tot.tot + (SELECT count(*) FROM v))) AS weight
+FROM grid JOIN tot USING (genre) LEFT JOIN sc USING (genre, term)
+UNION ALL
+SELECT genre, CAST(NULL AS VARCHAR), ln(count(*) / (SELECT count(*) FROM ind)) FROM ind GROUP BY genre
+""".format(neural=corpus_sql.NEURAL_SQL, stopwords=corpus_sql.STOPWORDS_SQL)
