@@ -331,3 +331,25 @@ CORPUS_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY plot_id) AS INTEGER) AS rank, * FROM plots
 ORDER BY plot_id LIMIT 20
 """
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT * FROM plots
+WHERE summary IS NOT NULL AND genre IS NOT NULL AND regexp_matches(summary, '[^{_WS}]')
+"""
+
+VOCABULARY_REDUCTION_SQL = f"""
+WITH n AS (SELECT summary, {NEURAL_SQL} AS neural FROM plots),
+t AS (SELECT list_filter(regexp_split_to_array(lower(coalesce(summary, '')), '[{_WS}]+'),
+                         lambda x: x <> '') AS raw,
+             list_filter(string_split(neural, ' '), lambda x: x <> '') AS neu FROM n),
+u AS (SELECT 'raw' AS variant, unnest(raw) AS token FROM t
+      UNION ALL SELECT 'neural', unnest(neu) FROM t
+      UNION ALL SELECT 'classical', unnest(list_filter(neu, lambda x: NOT list_contains({STOPWORDS_SQL}, x)))
+      FROM t),
+s AS (SELECT variant, count(DISTINCT token)::BIGINT AS vocabulary FROM u GROUP BY variant)
+SELECT variant, vocabulary,
+       CASE WHEN variant = 'raw' THEN 0.0
+            ELSE round_even(100 * (1 - vocabulary / (SELECT vocabulary FROM s WHERE variant = 'raw')), 1)
+       END AS reduction_pct
+FROM s
+"""

@@ -107,3 +107,52 @@ f AS (SELECT plot_id, term_id, (1 + ln(cnt)) * idf AS raw FROM tc JOIN v USING (
 fn AS (SELECT plot_id, term_id, raw / sqrt(sum(raw * raw) OVER (PARTITION BY plot_id)) AS weight FROM f)
 SELECT p.plot_id, fn.term_id, fn.weight FROM plots p LEFT JOIN fn USING (plot_id)
 """
+
+NGRAM_TERMS_SQL = f"""
+WITH {_term_counts_cte()}
+SELECT plot_id, terms FROM t
+"""
+
+TERM_COUNTS_SQL = f"""
+WITH {_term_counts_cte()}
+SELECT plot_id, term_id, cnt::BIGINT AS count FROM tc JOIN v USING (term)
+"""
+
+LABEL_ENCODING_SQL = """
+SELECT genre, (row_number() OVER (ORDER BY genre) - 1)::INTEGER AS label_id
+FROM (SELECT DISTINCT genre FROM plots WHERE genre IS NOT NULL)
+"""
+
+CLASS_WEIGHTS_SQL = """
+SELECT genre, n_class, sum(n_class) OVER () / (count(*) OVER () * n_class) AS weight
+FROM (SELECT genre, count(*)::BIGINT AS n_class FROM plots WHERE genre IS NOT NULL GROUP BY genre)
+"""
+
+
+def _word_index_cte() -> str:
+    from fabula.plans.corpus import NEURAL_SQL
+    return f"""
+n AS (SELECT plot_id, {NEURAL_SQL} AS neural FROM plots),
+s AS (SELECT plot_id, list_filter(string_split(neural, ' '), lambda x: x <> '') AS toks FROM n),
+u AS (SELECT plot_id, unnest(generate_series(1, len(toks))) AS pos, unnest(toks) AS word FROM s),
+cw AS (SELECT word, count(*) AS n, min((plot_id, pos)) AS first FROM u GROUP BY word),
+idx AS (SELECT word, word_id, n FROM (
+          SELECT word, (row_number() OVER (ORDER BY n DESC, first) + 1)::INTEGER AS word_id,
+                 n::BIGINT AS n FROM cw) WHERE word_id < 15000)"""
+
+
+WORD_INDEX_SQL = f"""
+WITH {_word_index_cte()}
+SELECT word, word_id, n FROM idx
+"""
+
+TOKEN_SEQUENCES_SQL = f"""
+WITH {_word_index_cte()},
+j AS (SELECT u.plot_id, u.pos, coalesce(idx.word_id, 1) AS wid FROM u LEFT JOIN idx USING (word)
+      WHERE u.pos <= 250),
+a AS (SELECT plot_id, list(wid ORDER BY pos) AS ids FROM j GROUP BY plot_id)
+SELECT n.plot_id,
+       list_concat(coalesce(a.ids, []),
+                   list_transform(generate_series(1, 250 - len(coalesce(a.ids, []))), lambda i: 0)) AS ids
+FROM n LEFT JOIN a USING (plot_id)
+"""

@@ -264,8 +264,8 @@ SELECT w.model, n_genres::INTEGER AS n_genres, n_terms::BIGINT AS n_terms, n_wei
 FROM w JOIN v USING (model) WHERE n_genres = with_icpt
 """
 
-PREDICT_LINEAR_SQL = """
-WITH n AS (SELECT plot_id, {neural} AS neural FROM plots),
+_LINEAR_SCORES_CTE = """
+n AS (SELECT plot_id, {neural} AS neural FROM plots),
 c AS (SELECT plot_id, array_to_string(list_filter(string_split(neural, ' '),
         lambda x: x <> '' AND NOT list_contains({stopwords}, x)), ' ') AS classical FROM n),
 w AS (SELECT plot_id, regexp_extract_all(classical, '[a-z0-9]{{2,}}') AS words FROM c),
@@ -283,10 +283,44 @@ dots AS (SELECT plot_id, fn.model, genre, sum(x * weight) AS s
 base AS (SELECT p.plot_id, i.model, i.genre, i.weight AS icpt
          FROM plots p, (SELECT model, genre, weight FROM ww WHERE term IS NULL) i),
 sc AS (SELECT base.plot_id, base.model, base.genre, icpt + coalesce(s, 0) AS score
-       FROM base LEFT JOIN dots USING (plot_id, model, genre))
-SELECT plot_id, model, arg_min(genre, (-round(score, 10), genre)) AS prediction
-FROM sc GROUP BY plot_id, model
-""".format(neural=corpus_sql.NEURAL_SQL, stopwords=corpus_sql.STOPWORDS_SQL)
+       FROM base LEFT JOIN dots USING (plot_id, model, genre)),
+pred AS (SELECT plot_id, model, arg_min(genre, (-round(score, 10), genre)) AS prediction
+         FROM sc GROUP BY plot_id, model)""".format(neural=corpus_sql.NEURAL_SQL,
+                                                    stopwords=corpus_sql.STOPWORDS_SQL)
+
+PREDICT_LINEAR_SQL = f"""
+WITH {_LINEAR_SCORES_CTE}
+SELECT plot_id, model, prediction FROM pred
+"""
+
+PREDICT_PROBABILITIES_SQL = f"""
+WITH {_LINEAR_SCORES_CTE},
+e AS (SELECT plot_id, model, genre,
+             exp(score - max(score) OVER (PARTITION BY plot_id, model)) AS ex FROM sc)
+SELECT e.plot_id, e.model, e.genre,
+       CASE WHEN e.model = 'linear_svm' THEN CASE WHEN e.genre = pred.prediction THEN 1.0 ELSE 0.0 END
+            ELSE ex / sum(ex) OVER (PARTITION BY e.plot_id, e.model) END AS probability
+FROM e JOIN pred USING (plot_id, model)
+"""
+
+SCORE_CORPUS_ENSEMBLE_SQL = f"""
+WITH {_LINEAR_SCORES_CTE},
+wide AS (SELECT plot_id,
+                max(prediction) FILTER (WHERE model = 'naive_bayes') AS naive_bayes_prediction,
+                max(prediction) FILTER (WHERE model = 'logistic_regression') AS logistic_regression_prediction,
+                max(prediction) FILTER (WHERE model = 'linear_svm') AS linear_svm_prediction
+         FROM pred GROUP BY plot_id),
+u AS (SELECT plot_id, unnest([naive_bayes_prediction, logistic_regression_prediction,
+                              linear_svm_prediction]) AS label, unnest([1, 2, 3]) AS pos FROM wide),
+cnt AS (SELECT plot_id, label, count(*) AS n, min(pos) AS first FROM u WHERE label IS NOT NULL
+        GROUP BY plot_id, label),
+vt AS (SELECT plot_id, arg_max(label, (n, -first)) AS vote, max(n) AS votes FROM cnt GROUP BY plot_id)
+SELECT wide.plot_id, naive_bayes_prediction, logistic_regression_prediction, linear_svm_prediction,
+       vt.vote, coalesce(vt.votes, 0)::INTEGER AS votes,
+       coalesce(naive_bayes_prediction = logistic_regression_prediction
+                AND logistic_regression_prediction = linear_svm_prediction, false) AS agree
+FROM wide LEFT JOIN vt USING (plot_id)
+"""
 
 MAJORITY_VOTE_SQL = """
 WITH m AS (SELECT b.plot_id, [b.naive_bayes_prediction, b.logistic_regression_prediction,

@@ -50,3 +50,11 @@ SELECT plot_id, genre, len(toks)::INTEGER AS n_tokens,
         / greatest(len(toks), 1) AS sentiment
 FROM t
 """
+
+SENTIMENT_BY_GENRE_SQL = f"""
+WITH d AS ({DOCUMENT_SENTIMENT_SQL})
+SELECT genre, count(*)::BIGINT AS n, avg(sentiment) AS mean, stddev_samp(sentiment) AS std,
+       min(sentiment) AS min, quantile_cont(sentiment, 0.25) AS p25, quantile_cont(sentiment, 0.5) AS p50,
+       quantile_cont(sentiment, 0.75) AS p75, max(sentiment) AS max
+FROM d WHERE genre IS NOT NULL GROUP BY genre
+"""
