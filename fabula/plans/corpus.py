@@ -353,3 +353,59 @@ SELECT variant, vocabulary,
        END AS reduction_pct
 FROM s
 """
+
+_SENTENCES_CTE = f"""
+tr AS (SELECT plot_id, summary, regexp_replace(coalesce(summary, ''), '^[{_WS}]+|[{_WS}]+$', '', 'g') AS t
+       FROM plots),
+pieces AS (SELECT plot_id, unnest(string_split(regexp_replace(t, '([.!?])[{_WS}]+', '\\1' || chr(57344), 'g'),
+                                               chr(57344))) AS piece,
+                  unnest(generate_series(1, len(string_split(regexp_replace(t, '([.!?])[{_WS}]+',
+                                                 '\\1' || chr(57344), 'g'), chr(57344))))) AS k
+           FROM tr),
+kept AS (SELECT plot_id, k, regexp_replace(piece, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS sentence FROM pieces),
+sents AS (SELECT plot_id, (row_number() OVER (PARTITION BY plot_id ORDER BY k) - 1)::INTEGER AS position,
+                 sentence FROM kept WHERE sentence <> '')"""
+
+SPLIT_SENTENCES_SQL = f"""
+WITH {_SENTENCES_CTE}
+SELECT plot_id, position, sentence FROM sents
+"""
+
+_SCORES_CTE = f"""{_SENTENCES_CTE},
+dt AS (SELECT plot_id, unnest(list_filter(string_split({NEURAL_SQL}, ' '), lambda x: x <> '')) AS token
+       FROM plots),
+freq AS (SELECT plot_id, token, count(*) AS f FROM dt GROUP BY plot_id, token),
+st AS (SELECT plot_id, position,
+              unnest(list_filter(string_split({NEURAL_SQL.replace("coalesce(summary, '')", "sentence")}, ' '),
+                                 lambda x: x <> '')) AS token FROM sents),
+scores AS (SELECT st.plot_id, st.position, count(*)::INTEGER AS n_tokens,
+                  sum(coalesce(freq.f, 0)) / sqrt(count(*)) AS score
+           FROM st LEFT JOIN freq USING (plot_id, token) GROUP BY st.plot_id, st.position)"""
+
+SENTENCE_SCORES_SQL = f"""
+WITH {_SCORES_CTE}
+SELECT plot_id, position, n_tokens, score FROM scores
+"""
+
+EXTRACTIVE_SUMMARIES_SQL = f"""
+WITH {_SCORES_CTE},
+nsent AS (SELECT p.plot_id, p.summary, count(s.position) AS n FROM plots p LEFT JOIN sents s USING (plot_id)
+          GROUP BY p.plot_id, p.summary),
+ntok AS (SELECT plot_id, count(*) AS n FROM dt GROUP BY plot_id),
+top AS (SELECT plot_id, position FROM (
+          SELECT plot_id, position,
+                 row_number() OVER (PARTITION BY plot_id ORDER BY score DESC, position) AS r FROM scores)
+        WHERE r <= 3),
+chosen AS (SELECT DISTINCT s.plot_id, s.sentence FROM top JOIN sents s USING (plot_id, position)),
+picked AS (SELECT s.plot_id, string_agg(s.sentence, ' ' ORDER BY s.position) AS text
+           FROM sents s JOIN chosen c ON s.plot_id = c.plot_id AND s.sentence = c.sentence
+           GROUP BY s.plot_id),
+firsts AS (SELECT plot_id, string_agg(sentence, ' ' ORDER BY position) AS text FROM sents
+           WHERE position < 3 GROUP BY plot_id)
+SELECT nsent.plot_id,
+       CASE WHEN nsent.summary IS NULL THEN NULL
+            WHEN nsent.n <= 3 THEN regexp_replace(nsent.summary, '^[{_WS}]+|[{_WS}]+$', '', 'g')
+            WHEN coalesce(ntok.n, 0) = 0 THEN firsts.text
+            ELSE picked.text END AS summary
+FROM nsent LEFT JOIN ntok USING (plot_id) LEFT JOIN picked USING (plot_id) LEFT JOIN firsts USING (plot_id)
+"""
