@@ -409,3 +409,37 @@ SELECT nsent.plot_id,
             ELSE picked.text END AS summary
 FROM nsent LEFT JOIN ntok USING (plot_id) LEFT JOIN picked USING (plot_id) LEFT JOIN firsts USING (plot_id)
 """
+
+CLEAN_TEXT_OPTIONS_SQL = f"""
+SELECT plot_id, {NEURAL_SQL} AS cleaned FROM plots
+"""
+
+SUMMARIZE_EXAMPLES_SQL = f"""
+WITH ex AS ({EXTRACTIVE_SUMMARIES_SQL}),
+firsts AS (SELECT plot_id, summary FROM plots WHERE summary IS NOT NULL ORDER BY plot_id LIMIT 5)
+SELECT firsts.plot_id, firsts.summary, ex.summary AS extractive_summary,
+       'Transformer summarizer unavailable' AS transformer_summary
+FROM firsts JOIN ex USING (plot_id)
+"""
+
+CORPUS_PROFILE_SQL = f"""
+WITH wc AS (SELECT {_WORD_COUNT_SQL} AS wc FROM plots)
+SELECT (SELECT count(*) FROM plots)::BIGINT AS rows, 10 AS columns,
+       ['plot_id', 'title', 'summary', 'genre', 'release_year', 'source', 'updated_at',
+        'text_clean_classical', 'text_clean_neural', 'text_word_count'] AS column_names,
+       ({DUPLICATE_ROWS_SQL.strip()}) AS duplicate_rows,
+       avg(wc) AS wc_mean, median(wc)::DOUBLE AS wc_median, min(wc)::INTEGER AS wc_min,
+       max(wc)::INTEGER AS wc_max
+FROM wc
+"""
+
+LENGTH_DENSITY_SQL = f"""
+WITH v AS (SELECT {_WORD_COUNT_SQL}::DOUBLE AS x FROM plots),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h FROM v),
+g AS (SELECT unnest(generate_series(0, 199)) AS point)
+SELECT g.point::INTEGER AS point, s.lo + g.point * (s.hi - s.lo) / 199 AS x,
+       sum(exp(-pow(s.lo + g.point * (s.hi - s.lo) / 199 - v.x, 2) / (2 * s.h * s.h)))
+         / (s.n * s.h * sqrt(2 * pi())) AS density
+FROM g, s, v WHERE s.n >= 2 AND s.h > 0
+GROUP BY g.point, s.lo, s.hi, s.n, s.h
+"""

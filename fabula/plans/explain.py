@@ -169,3 +169,27 @@ SELECT plot_id, predicted_label,
 FROM e, cues
 WHERE len(list_filter(cues.m[predicted_label], lambda w: list_contains(toks, w))) > 0
 """
+
+FEATURE_GRID_SQL = f"""
+WITH t AS ({TOP_FEATURES_SQL})
+SELECT model, rank,
+       max(term) FILTER (WHERE genre = 'Action') AS "Action",
+       max(term) FILTER (WHERE genre = 'Comedy') AS "Comedy",
+       max(term) FILTER (WHERE genre = 'Horror') AS "Horror",
+       max(term) FILTER (WHERE genre = 'Romance') AS "Romance"
+FROM t WHERE rank <= 5 GROUP BY model, rank
+"""
+
+CLOUD_WEIGHTS_SQL = f"""
+WITH t AS ({TOP_FEATURES_SQL})
+SELECT model, genre, term, greatest(score, 0.001) AS cloud_weight FROM t
+"""
+
+EXPLAIN_MODELS_SQL = f"""
+SELECT plot_id, summary, genre, naive_bayes_prediction, logistic_regression_prediction,
+       linear_svm_prediction, lstm_prediction, num_unique_predictions::INTEGER AS num_unique_predictions,
+       coalesce(naive_bayes_prediction <> genre, true) AND coalesce(logistic_regression_prediction <> genre, true)
+       AND coalesce(linear_svm_prediction <> genre, true) AND coalesce(lstm_prediction <> genre, true)
+         AS all_wrong
+FROM ({_DISAGREEMENTS_SQL})
+"""

@@ -58,3 +58,15 @@ SELECT genre, count(*)::BIGINT AS n, avg(sentiment) AS mean, stddev_samp(sentime
        quantile_cont(sentiment, 0.75) AS p75, max(sentiment) AS max
 FROM d WHERE genre IS NOT NULL GROUP BY genre
 """
+
+SENTIMENT_DENSITY_SQL = f"""
+WITH v AS (SELECT genre, sentiment AS x FROM ({DOCUMENT_SENTIMENT_SQL}) WHERE genre IS NOT NULL),
+s AS (SELECT genre, count(*) AS n, min(x) AS lo, max(x) AS hi,
+             stddev_samp(x) * pow(count(*), -0.2) AS h FROM v GROUP BY genre),
+g AS (SELECT unnest(generate_series(0, 99)) AS point),
+grid AS (SELECT s.genre, g.point, s.lo - 2 * s.h + g.point * (s.hi - s.lo + 4 * s.h) / 99 AS gx, s.n, s.h
+         FROM s, g WHERE s.n >= 2 AND s.h > 0)
+SELECT grid.genre, grid.point::INTEGER AS point, grid.gx AS x,
+       sum(exp(-pow(grid.gx - v.x, 2) / (2 * grid.h * grid.h))) / (grid.n * grid.h * sqrt(2 * pi())) AS density
+FROM grid JOIN v USING (genre) GROUP BY grid.genre, grid.point, grid.gx, grid.n, grid.h
+"""
