@@ -443,3 +443,28 @@ SELECT g.point::INTEGER AS point, s.lo + g.point * (s.hi - s.lo) / 199 AS x,
 FROM g, s, v WHERE s.n >= 2 AND s.h > 0
 GROUP BY g.point, s.lo, s.hi, s.n, s.h
 """
+
+LOAD_CORPUS_SQL = """
+SELECT * FROM plots
+"""
+
+
+def _inventory_row(name: str, spark_type: str, as_text: str) -> str:
+    return f"""SELECT '{name}' AS column_name, '{spark_type}' AS data_type,
+       (count(*) - count({name}))::BIGINT AS missing,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE round_even(100.0 * (count(*) - count({name})) / count(*), 1) END
+         AS missing_pct,
+       count(DISTINCT {name})::BIGINT AS distinct_values,
+       (SELECT {as_text} FROM plots ORDER BY plot_id LIMIT 1) AS first_value
+FROM plots"""
+
+
+COLUMN_INVENTORY_SQL = "\nUNION ALL\n".join([
+    _inventory_row("plot_id", "long", "CAST(plot_id AS VARCHAR)"),
+    _inventory_row("title", "string", "title"),
+    _inventory_row("summary", "string", "summary"),
+    _inventory_row("genre", "string", "genre"),
+    _inventory_row("release_year", "integer", "CAST(release_year AS VARCHAR)"),
+    _inventory_row("source", "string", "source"),
+    _inventory_row("updated_at", "timestamp", "strftime(updated_at, '%Y-%m-%d %H:%M:%S')"),
+])

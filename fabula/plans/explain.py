@@ -193,3 +193,27 @@ SELECT plot_id, summary, genre, naive_bayes_prediction, logistic_regression_pred
          AS all_wrong
 FROM ({_DISAGREEMENTS_SQL})
 """
+
+CASE_REPORT_SQL = f"""
+WITH d AS ({EXPLAIN_MODELS_SQL}),
+first AS (SELECT *, CAST(row_number() OVER (ORDER BY num_unique_predictions DESC, all_wrong DESC, plot_id)
+                         AS INTEGER) AS "case"
+          FROM d ORDER BY num_unique_predictions DESC, all_wrong DESC, plot_id LIMIT 5),
+v AS (SELECT "case", plot_id, coalesce(lower(genre), 'none') AS true_label,
+             regexp_replace(left(summary, 300), '^[\\t-\\r\\x1c-\\x1f\\x85\\p{{Z}}]+|[\\t-\\r\\x1c-\\x1f\\x85\\p{{Z}}]+$',
+                            '', 'g') AS excerpt,
+             [{{'m': 'naive_bayes', 'p': coalesce(lower(naive_bayes_prediction), 'none')}},
+              {{'m': 'logistic_regression', 'p': coalesce(lower(logistic_regression_prediction), 'none')}},
+              {{'m': 'linear_svm', 'p': coalesce(lower(linear_svm_prediction), 'none')}},
+              {{'m': 'lstm', 'p': coalesce(lower(lstm_prediction), 'none')}}] AS verdicts
+      FROM first),
+ev AS (SELECT plot_id, flatten(list(evidence ORDER BY predicted_label)) AS evidence
+       FROM ({KEYWORD_EVIDENCE_SQL}) GROUP BY plot_id),
+rw AS (SELECT *, list_transform(list_filter(verdicts, lambda x: x.p = true_label), lambda x: x.m) AS right_models,
+              list_filter(verdicts, lambda x: x.p <> true_label) AS wrong FROM v)
+SELECT "case", rw.plot_id, true_label, excerpt, right_models,
+       list_transform(wrong, lambda x: x.m) AS wrong_models,
+       CASE WHEN len(right_models) > 0 AND len(wrong) > 0 THEN wrong[1].p END AS misleading_label,
+       coalesce(ev.evidence, []) AS evidence
+FROM rw LEFT JOIN ev USING (plot_id)
+"""
