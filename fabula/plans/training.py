@@ -91,7 +91,7 @@ def train_linear_baselines(spark: SparkSession, data_dir: str, output_dir: str |
     data = train.select(ID, LABEL).join(F.broadcast(codes), LABEL).join(F.broadcast(cw), LABEL) \
         .join(L.sparse_vectors(train_w, ID, n_terms), ID) \
         .select(F.col("label_id").cast("double"), "w", "features")
-    data = session.cut_lineage(data)
+    data = session.cut_lineage(session.sized_partitions(data))
     fitted["logistic_regression"] = L.logistic_regression(data, n_terms, GENRES, vocab, LABEL)
     fitted["linear_svm"] = L.linear_svm(data, n_terms, GENRES, vocab, LABEL)
 

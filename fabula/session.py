@@ -86,3 +86,15 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def sized_partitions(df: DataFrame, rows_per_partition: int = 20_000, minimum: int = 2) -> DataFrame:
+    """Repartition input of an iterative MLlib fit to about ``rows_per_partition`` rows each.
+
+    Every optimiser iteration exchanges one dense gradient per partition, so
+    partitions much smaller than this make the exchange, not the data,
+    dominate each iteration; large inputs still get many partitions.
+    """
+    n = df.count()
+    parts = max(minimum, -(-n // rows_per_partition))
+    return df.repartition(parts)
