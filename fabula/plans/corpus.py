@@ -166,20 +166,27 @@ def approx_length_by_label(spark: SparkSession, data_dir: str,
                 F.col("_p")[1].cast("int").alias("p90"))
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct lowercased raw tokens, per genre and overall."""
+def approx_vocabulary_size(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct lowercased raw tokens per genre and overall, from mergeable HLL sketches.
+
+    Tokens are scanned once: one sketch per genre (null genre included) is
+    built with partial aggregation, and the corpus-wide estimate is the union
+    of those sketches.  lg_k = 14 gives a relative standard error near 0.8%.
+    """
     df = session.spread(plots(spark, data_dir).select(LABEL, TEXT))
-    toks = df.select(LABEL, T.explode_tokens(T.raw_tokens(TEXT)).alias("token")) \
-        .where(F.col("token").isNotNull())
-    per_label = df.where(F.col(LABEL).isNotNull()).groupBy(LABEL) \
-        .agg(F.count(F.lit(1)).alias("n_plots"))
-    sizes = toks.where(F.col(LABEL).isNotNull()).groupBy(LABEL) \
-        .agg(F.approx_count_distinct("token", rsd).alias("distinct_tokens"))
-    by_label = per_label.join(sizes, LABEL, "left")
-    overall = df.agg(F.count(F.lit(1)).alias("n_plots")).crossJoin(
-        toks.agg(F.approx_count_distinct("token", rsd).alias("distinct_tokens"))) \
-        .select(F.lit(None).cast("string").alias(LABEL), "n_plots", "distinct_tokens")
-    return by_label.unionByName(overall).select(
+    toks = df.select(LABEL, T.explode_tokens(T.raw_tokens(TEXT)).alias("token"))
+    sketches = toks.groupBy(LABEL).agg(F.hll_sketch_agg("token", lg_k).alias("_sk"))
+    sizes = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_plots"))
+    per_label = sizes.join(sketches, LABEL, "left").where(F.col(LABEL).isNotNull()).select(
+        LABEL, "n_plots", F.hll_sketch_estimate("_sk").alias("distinct_tokens"))
+    overall = sketches.agg(F.hll_union_agg("_sk").alias("_sk")).select(
+        F.lit(None).cast("string").alias(LABEL),
+        F.lit(None).cast("bigint").alias("n_plots"),
+        F.hll_sketch_estimate("_sk").alias("distinct_tokens"))
+    total = sizes.agg(F.sum("n_plots").alias("_all"))
+    # Both sides are single-row aggregates.
+    overall = overall.crossJoin(total).withColumn("n_plots", F.col("_all")).drop("_all")
+    return per_label.unionByName(overall).select(
         LABEL, F.col("n_plots").cast("bigint"),
         F.coalesce("distinct_tokens", F.lit(0)).cast("bigint").alias("distinct_tokens"))
 
