@@ -47,9 +47,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint dir and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint dir and cut its lineage.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the files.
+    """
+    from pyspark import StorageLevel
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
