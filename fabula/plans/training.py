@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +93,11 @@ def train_linear_baselines(spark: SparkSession, data_dir: str, output_dir: str |
         .join(L.sparse_vectors(train_w, ID, n_terms), ID) \
         .select(F.col("label_id").cast("double"), "w", "features")
     data = session.cut_lineage(session.sized_partitions(data))
-    fitted["logistic_regression"] = L.logistic_regression(data, n_terms, GENRES, vocab, LABEL)
-    fitted["linear_svm"] = L.linear_svm(data, n_terms, GENRES, vocab, LABEL)
+    # Each fit runs on a few partitions, so the two optimisers share the cluster side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr = pool.submit(L.logistic_regression, data, n_terms, GENRES, vocab, LABEL)
+        svm = pool.submit(L.linear_svm, data, n_terms, GENRES, vocab, LABEL)
+        fitted["logistic_regression"], fitted["linear_svm"] = lr.result(), svm.result()
 
     model_vocab = None
     model_weights = None
