@@ -1,8 +1,4 @@
-"""Word lists used by cleaning, sentiment and keyword evidence.
-
-These values must stay exactly as listed for results to match the
-genre-classification work they come from.
-"""
+"""Word lists used by cleaning, sentiment and keyword evidence."""
 
 # The 39 stopwords dropped from the "classical" cleaned text, in alphabetical order.
 STOPWORDS = (

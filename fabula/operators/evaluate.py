@@ -25,11 +25,15 @@ def _label_frame(preds: DataFrame, labels) -> DataFrame:
     return spark.createDataFrame([(l, i) for i, l in enumerate(labels)], "label string, _ord int")
 
 
-def confusion_matrix(preds: DataFrame, labels) -> DataFrame:
-    """(model, actual, predicted, n) for every model and label pair, zero cells included."""
+def _models_frame(preds: DataFrame, models) -> DataFrame:
+    return preds.sparkSession.createDataFrame([(m,) for m in models], "model string")
+
+
+def confusion_matrix(preds: DataFrame, labels, models) -> DataFrame:
+    """(model, actual, predicted, n) for each of ``models`` and label pair, zero cells included."""
     counts = pair_counts(preds)
     lab = F.array(*[F.lit(l) for l in labels])
-    grid = counts.select("model").distinct() \
+    grid = _models_frame(preds, models) \
         .select("model", F.explode(lab).alias("actual")) \
         .select("model", "actual", F.explode(lab).alias("predicted"))
     cells = counts.select("model", F.col("truth").alias("actual"),
@@ -38,8 +42,8 @@ def confusion_matrix(preds: DataFrame, labels) -> DataFrame:
         .select("model", "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def per_label(preds: DataFrame, labels=None) -> DataFrame:
-    """(model, label, tp, predicted, support) for given labels, or every value seen per model."""
+def per_label(preds: DataFrame, labels=None, models=()) -> DataFrame:
+    """(model, label, tp, predicted, support) for given labels and models, or every value seen per model."""
     counts = pair_counts(preds)
     as_truth = counts.where(F.col("truth").isNotNull()).groupBy("model", F.col("truth").alias("label")) \
         .agg(F.sum("n").alias("support"),
@@ -49,7 +53,7 @@ def per_label(preds: DataFrame, labels=None) -> DataFrame:
     if labels is None:
         keys = as_truth.select("model", "label").unionByName(as_pred.select("model", "label")).distinct()
     else:
-        keys = counts.select("model").distinct() \
+        keys = _models_frame(preds, models) \
             .select("model", F.explode(F.array(*[F.lit(l) for l in labels])).alias("label"))
     out = keys.join(as_truth, ["model", "label"], "left").join(as_pred, ["model", "label"], "left")
     return out.select("model", "label", F.coalesce("tp", F.lit(0)).alias("tp"),
@@ -65,9 +69,9 @@ def _with_prf(df: DataFrame) -> DataFrame:
                                F.col("precision") + F.col("recall")))
 
 
-def class_report(preds: DataFrame, labels) -> DataFrame:
-    """Per model: precision, recall, F1 and support per label, plus macro and weighted rows."""
-    rows = _with_prf(per_label(preds, labels))
+def class_report(preds: DataFrame, labels, models) -> DataFrame:
+    """For each of ``models``: precision, recall, F1 and support per label, plus macro and weighted rows."""
+    rows = _with_prf(per_label(preds, labels, models))
     avg = rows.groupBy("model").agg(
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
         _div(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("wp"),

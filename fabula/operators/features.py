@@ -103,14 +103,6 @@ def encode_labels(df: DataFrame, label_col: str) -> DataFrame:
                          .cast("int").alias("label_id"))
 
 
-def apply_label_codes(df: DataFrame, codes: DataFrame, label_col: str) -> DataFrame:
-    """Add label_id; a non-null label missing from ``codes`` raises an error."""
-    out = df.join(F.broadcast(codes), label_col, "left")
-    return out.withColumn("label_id", F.when(
-        F.col(label_col).isNotNull() & F.col("label_id").isNull(),
-        F.raise_error(F.concat(F.lit("unknown label: "), F.col(label_col)))).otherwise(F.col("label_id")))
-
-
 def balanced_weights(df: DataFrame, label_col: str) -> DataFrame:
     """Per non-null label: row count and weight n / (K * n_class)."""
     counts = df.where(F.col(label_col).isNotNull()).groupBy(label_col) \

@@ -219,3 +219,22 @@ def vocabulary_reduction(df: DataFrame, text_col: str) -> DataFrame:
         F.when(F.col("variant") == "raw", F.lit(0.0))
         .when(raw_size > 0, F.bround(F.lit(100.0) * (1 - F.col("vocabulary") / raw_size), 1))
         .otherwise(F.lit(0.0)).alias("reduction_pct"))
+
+
+def profile_report(df: DataFrame, enriched: DataFrame, content_cols, label_col: str, text_col: str,
+                   id_col: str) -> dict:
+    """The corpus profile as a nested dict (size, missing values, labels, lengths, top words).
+
+    Every part is a small aggregate; only those aggregates reach the driver.
+    """
+    stats = summary_stats(enriched.select("text_word_count"), "text_word_count").first()
+    dup = duplicate_rows(df, content_cols).first()[0]
+    missing = {r[0]: r[1] for r in missing_by_column(enriched).collect()}
+    labels = [r.asDict() for r in label_distribution(df, label_col).orderBy("rank").collect()]
+    words = [r.asDict() for r in top_tokens(df, text_col, id_col, 30).orderBy("rank").collect()]
+    return {"rows": int(stats["n"] or 0), "columns": len(enriched.columns),
+            "column_names": enriched.columns, "duplicate_rows": int(dup),
+            "missing_values": missing, "label_distribution": labels,
+            "text_length": {"mean": stats["mean"], "median": stats["median"],
+                            "min": stats["min"], "max": stats["max"]},
+            "top_words": words}

@@ -14,7 +14,7 @@ table.
 
 from __future__ import annotations
 
-import math
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +47,9 @@ def largest_remainder(counts: dict, total_out: int) -> dict:
     the largest fractional parts, ties to the alphabetically first class.
     """
     n = sum(counts.values())
-    base, fracs = {}, []
-    for label, c in counts.items():
-        exact = total_out * c / n
-        base[label] = int(math.floor(exact))
-        fracs.append((-(exact - math.floor(exact)), label))
+    base = {label: total_out * c // n for label, c in counts.items()}
     left = total_out - sum(base.values())
-    for _, label in sorted(fracs)[:left]:
+    for label in sorted(counts, key=lambda c: (-(total_out * counts[c] % n), c))[:left]:
         base[label] += 1
     return base
 
@@ -64,13 +60,11 @@ def split_quotas(counts: dict, test: float, validation: float) -> dict:
     if any(c < 2 for c in counts.values()):
         small = sorted(k for k, c in counts.items() if c < 2)
         raise ValueError(f"labels with fewer than 2 rows cannot be split: {small}")
-    t = int(math.ceil(test * n))
-    if n - t < len(counts) or t < len(counts):
-        raise ValueError("too few rows to keep every label in both sides of the split")
+    t = ceil(test * n)
     t_q = largest_remainder(counts, t)
     rest = {k: counts[k] - t_q[k] for k in counts}
     m = sum(rest.values())
-    v = int(math.ceil(validation / (1.0 - test) * m))
+    v = ceil(validation / (1.0 - test) * m)
     v_q = largest_remainder(rest, v)
     return {k: (t_q[k], v_q[k]) for k in counts}
 

@@ -18,6 +18,7 @@ from fabula.operators import profile as P
 from fabula.operators import sampling as S
 from fabula.operators import summarize as U
 from fabula.sources import corpus as io
+from fabula.sources.corpus import write_json, written_table
 
 TEXT, LABEL, ID = "summary", "genre", "plot_id"
 CONTENT_COLUMNS = ["title", "summary", "genre", "release_year"]
@@ -73,8 +74,12 @@ def corpus_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     return C.preview(plots(spark, data_dir), ID, n)
 
 
-def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Size, duplicates and text lengths in one row; also writes the full profile as a JSON report."""
     df = plots(spark, data_dir)
+    enriched = C.with_clean_columns(df, TEXT)
+    write_json(spark, P.profile_report(df, enriched, CONTENT_COLUMNS, LABEL, TEXT, ID),
+               f"{output_dir or session.output_dir(spark, 'corpus_profile')}/profile")
     names = df.columns + ENRICHED
     dup = P.duplicate_rows(df, CONTENT_COLUMNS)
     stats = P.summary_stats(df.select(T.word_count(TEXT).alias("wc")), "wc")
@@ -112,10 +117,11 @@ def column_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.column_inventory(plots(spark, data_dir), ID)
 
 
-def length_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_by_label(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Word count statistics of each genre, written as a table and returned."""
     wc = word_counts(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return P.summary_stats(wc, "text_word_count", [LABEL]) \
-        .select(LABEL, "mean", "median", "min", "max", "n")
+    stats = P.summary_stats(wc, "text_word_count", [LABEL]).select(LABEL, "mean", "median", "min", "max", "n")
+    return written_table(stats, f"{output_dir or session.output_dir(spark, 'length_by_label')}/word_count_by_genre")
 
 
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -203,21 +209,26 @@ def extractive_summaries(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 
 def summaries_by_label(spark: SparkSession, data_dir: str, n: int = 3, seed: int = 42,
-                       chars: int = 300, k: int = 2) -> DataFrame:
+                       chars: int = 300, k: int = 2, output_dir: str | None = None) -> DataFrame:
+    """Extractive summaries of a few plots of each genre, written as a table and returned."""
     picked = S.sample_per_label(plots(spark, data_dir).select(ID, LABEL, TEXT), n, seed, LABEL, ID)
     picked = picked.withColumn(TEXT, F.coalesce(F.col(TEXT), F.lit("")))
     out = U.extractive_summary(picked, TEXT, ID, k, "extractive_summary")
-    return out.select(LABEL, ID, T.word_count(TEXT).alias("original_words"),
-                      F.substring(TEXT, 1, chars).alias("original"), "extractive_summary",
-                      T.word_count("extractive_summary").alias("summary_words"))
+    out = out.select(LABEL, ID, T.word_count(TEXT).alias("original_words"),
+                     F.substring(TEXT, 1, chars).alias("original"), "extractive_summary",
+                     T.word_count("extractive_summary").alias("summary_words"))
+    return written_table(out, f"{output_dir or session.output_dir(spark, 'summaries_by_label')}/sample_summaries")
 
 
-def summarize_examples(spark: SparkSession, data_dir: str, n: int = 5, make_fn=None) -> DataFrame:
+def summarize_examples(spark: SparkSession, data_dir: str, n: int = 5, make_fn=None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Summaries of the first plots by both summarizers, written as a table and returned."""
     first = plots(spark, data_dir).where(F.col(TEXT).isNotNull()).select(ID, TEXT) \
         .orderBy(ID).limit(n)
     out = U.extractive_summary(first, TEXT, ID, 3, "extractive_summary")
     out = U.model_summary(out, TEXT, make_fn, "transformer_summary")
-    return out.select(ID, TEXT, "extractive_summary", "transformer_summary")
+    out = out.select(ID, TEXT, "extractive_summary", "transformer_summary")
+    return written_table(out, f"{output_dir or session.output_dir(spark, 'summarize_examples')}/sample_summaries")
 
 
 def abstractive_summaries(spark: SparkSession, data_dir: str, make_fn=None) -> DataFrame:

@@ -10,16 +10,14 @@ from fabula.functions.lexicons import GENRES
 from fabula.operators import evaluate as E
 from fabula.operators import explain as X
 from fabula.plans.corpus import ID, LABEL, TEXT
-from fabula.plans.models import ALL_MODELS, merged_predictions, model_tables
+from fabula.plans.models import ALL_MODELS, joined_predictions, model_tables
 from fabula.sources.corpus import write_table
 
 PRED_COLS = [f"{m}_prediction" for m in ALL_MODELS]
 
 
 def disagreement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_predictions(spark, data_dir)
-    cols = [c for c in PRED_COLS if c in merged.columns]
-    return X.disagreements(merged, cols, LABEL)
+    return X.disagreements(joined_predictions(spark, data_dir), PRED_COLS, LABEL)
 
 
 def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,8 +26,7 @@ def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     dis = disagreement_rows(spark, data_dir)
     _, weights = model_tables(spark, data_dir)
     top = X.top_terms(weights, 15)
-    for m in [r[0] for r in top.select("model").distinct().collect()]:
-        write_table(top.where(F.col("model") == m), f"{out}/top_features/{m}")
+    write_table(top, f"{out}/top_features", partition_by=["model"])
     ordered = dis.orderBy(F.col("num_unique_predictions").desc(), F.col("all_wrong").desc(), ID)
     write_table(ordered, f"{out}/disagreements")
     ev = X.keyword_evidence(dis, PRED_COLS, TEXT, ID)
@@ -40,7 +37,7 @@ def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def disagreement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_predictions(spark, data_dir)
+    merged = joined_predictions(spark, data_dir)
     return X.disagreement_stats(merged, X.disagreements(merged, PRED_COLS, LABEL))
 
 
@@ -49,15 +46,10 @@ def disagreement_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     long = dis.select(F.col(LABEL).alias("truth"), F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.col(c).alias("prediction"))
         for m, c in zip(ALL_MODELS, PRED_COLS)])).alias("p")).select("p.model", "truth", "p.prediction")
-    cm = E.confusion_matrix(long, GENRES)
-    models = dis.sparkSession.createDataFrame([(m,) for m in ALL_MODELS], "model string")
-    # Every model gets its 16 cells even when there are no disagreement rows.
-    full = models.select("model", F.explode(F.array(*[F.lit(g) for g in GENRES])).alias("actual")) \
-        .select("model", "actual", F.explode(F.array(*[F.lit(g) for g in GENRES])).alias("predicted"))
-    return full.join(cm, ["model", "actual", "predicted"], "left").select(
+    return E.confusion_matrix(long, GENRES, ALL_MODELS).select(
         "model", "actual", "predicted",
         F.when(F.col("actual") == F.col("predicted"), F.lit(0))
-        .otherwise(F.coalesce("n", F.lit(0))).cast("bigint").alias("n"))
+        .otherwise(F.col("n")).cast("bigint").alias("n"))
 
 
 def keyword_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

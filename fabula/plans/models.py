@@ -17,6 +17,7 @@ from fabula.operators import linear as L
 from fabula.plans import corpus as corpus_sql
 from fabula.plans.corpus import ID, LABEL, plots
 from fabula.plans.features import cleaned, corpus_vocabulary, term_table
+from fabula.sources.corpus import written_table
 
 LINEAR_MODELS = ["naive_bayes", "logistic_regression", "linear_svm"]
 ALL_MODELS = LINEAR_MODELS + ["lstm"]
@@ -77,7 +78,8 @@ def vote(cols) -> F.Column:
     return F.struct(best["label"].alias("vote"), F.coalesce(best["n"], F.lit(0)).cast("int").alias("votes"))
 
 
-def score_corpus_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_corpus_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predictions of all exported linear models and their vote, written as a table and returned."""
     preds = predict_linear(spark, data_dir)
     wide = preds.groupBy(ID).pivot("model", LINEAR_MODELS).agg(F.first("prediction"))
     cols = [f"{m}_prediction" for m in LINEAR_MODELS]
@@ -85,8 +87,9 @@ def score_corpus_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     v = vote(cols)
     agree = F.coalesce((F.col(cols[0]) == F.col(cols[1])) & (F.col(cols[1]) == F.col(cols[2])),
                        F.lit(False))
-    return wide.select(ID, *cols, v["vote"].alias("vote"), v["votes"].alias("votes"),
-                       agree.alias("agree"))
+    scored = wide.select(ID, *cols, v["vote"].alias("vote"), v["votes"].alias("votes"),
+                         agree.alias("agree"))
+    return written_table(scored, f"{output_dir or session.output_dir(spark, 'score_corpus')}/scored_corpus")
 
 
 # --------------------------------------------------------------------------- fitting
@@ -105,7 +108,15 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.naive_bayes(weights, docs.select(ID, LABEL), vocab, ID, LABEL, GENRES)
 
 
-def _training_vectors(docs: DataFrame, weights: DataFrame, vocab: DataFrame, classes):
+def _training_vectors(docs: DataFrame, weights: DataFrame, vocab: DataFrame, classes,
+                      max_rows: int = 2_000_000):
+    """Labelled vectors for an iterative fit, and the number of terms.
+
+    A fit sees about ``max_rows`` documents at most, drawn by a hash of their
+    id; the vocabulary still comes from all of them.
+    """
+    share = min(1.0, max_rows / max(1, docs.count()))
+    docs = docs.where(F.pmod(F.xxhash64(F.lit("fit"), ID), F.lit(1_000_000)) < share * 1_000_000)
     n_terms = vocab.count()
     codes = docs.sparkSession.createDataFrame([(c, i) for i, c in enumerate(classes)],
                                               f"{LABEL} string, label_id int")
@@ -130,17 +141,22 @@ def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- exported predictions
 
-def merged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline predictions with the sequence model's prediction joined by plot_id."""
-    base = spark.read.parquet(f"{data_dir}/baseline_predictions.parquet")
-    lstm = spark.read.parquet(f"{data_dir}/lstm_predictions.parquet")
-    return merge_prediction_tables(base, lstm)
+def prediction_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The exported predictions of the linear models and of the sequence model."""
+    return (spark.read.parquet(f"{data_dir}/baseline_predictions.parquet"),
+            spark.read.parquet(f"{data_dir}/lstm_predictions.parquet"))
+
+
+def joined_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear models' rows with the sequence model's prediction: all four columns, whichever table is empty."""
+    base, lstm = prediction_tables(spark, data_dir)
+    return base.join(lstm.select(ID, "lstm_prediction"), ID, "left")
 
 
 def merge_prediction_tables(base: DataFrame, lstm: DataFrame, on=ID) -> DataFrame:
     """Left join of the sequence predictions onto the linear ones; an empty side yields the other."""
     if lstm.isEmpty():
-        return base.withColumn("lstm_prediction", F.lit(None).cast("string"))
+        return base
     if base.isEmpty():
         return lstm
     right = lstm.select(on, "lstm_prediction")
@@ -148,11 +164,11 @@ def merge_prediction_tables(base: DataFrame, lstm: DataFrame, on=ID) -> DataFram
 
 
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_predictions(spark, data_dir)
+    return merge_prediction_tables(*prediction_tables(spark, data_dir))
 
 
 def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = merged_predictions(spark, data_dir)
+    merged = joined_predictions(spark, data_dir)
     v = vote([f"{m}_prediction" for m in ALL_MODELS])
     return merged.select(ID, v["vote"].alias("vote"), v["votes"].alias("votes"),
                          F.lit(len(ALL_MODELS)).alias("n_models"))
@@ -160,8 +176,7 @@ def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, truth, prediction) evaluation rows of all four exported models."""
-    base = spark.read.parquet(f"{data_dir}/baseline_predictions.parquet")
-    lstm = spark.read.parquet(f"{data_dir}/lstm_predictions.parquet")
+    base, lstm = prediction_tables(spark, data_dir)
     linear = base.select(F.col(LABEL).alias("truth"), F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.col(f"{m}_prediction").alias("prediction"))
         for m in LINEAR_MODELS])).alias("p")).select("p.model", "truth", "p.prediction")
@@ -171,11 +186,11 @@ def long_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.confusion_matrix(long_predictions(spark, data_dir), GENRES)
+    return E.confusion_matrix(long_predictions(spark, data_dir), GENRES, ALL_MODELS)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.class_report(long_predictions(spark, data_dir), GENRES)
+    return E.class_report(long_predictions(spark, data_dir), GENRES, ALL_MODELS)
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +202,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def f1_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = E.class_report(long_predictions(spark, data_dir), GENRES)
+    report = E.class_report(long_predictions(spark, data_dir), GENRES, ALL_MODELS)
     return E.f1_grid(report, GENRES, ALL_MODELS)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,31 +18,7 @@ from fabula.operators import sampling as S
 from fabula.plans.corpus import CONTENT_COLUMNS, ENRICHED, ID, LABEL, TEXT, plots
 from fabula.plans.features import term_table
 from fabula.plans.models import LINEAR_MODELS
-from fabula.sources.corpus import require_columns, write_table
-
-
-def profile_report(df: DataFrame, enriched: DataFrame) -> dict:
-    """The corpus profile as a nested dict (size, missing values, labels, lengths, top words).
-
-    Every part is a small aggregate; only those aggregates reach the driver.
-    """
-    stats = P.summary_stats(enriched.select("text_word_count"), "text_word_count").first()
-    dup = P.duplicate_rows(df, CONTENT_COLUMNS).first()[0]
-    missing = {r[0]: r[1] for r in P.missing_by_column(enriched).collect()}
-    labels = [r.asDict() for r in P.label_distribution(df, LABEL).orderBy("rank").collect()]
-    words = [r.asDict() for r in P.top_tokens(df, TEXT, ID, 30).orderBy("rank").collect()]
-    return {"rows": int(stats["n"] or 0), "columns": len(enriched.columns),
-            "column_names": enriched.columns, "duplicate_rows": int(dup),
-            "missing_values": missing, "label_distribution": labels,
-            "text_length": {"mean": stats["mean"], "median": stats["median"],
-                            "min": stats["min"], "max": stats["max"]},
-            "top_words": words}
-
-
-def write_json(spark: SparkSession, obj: dict, path: str) -> None:
-    """Write one JSON document as a single-line text file through Spark's writer."""
-    spark.createDataFrame([(json.dumps(obj, default=str),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+from fabula.sources.corpus import require_columns, write_json, write_table
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -59,7 +34,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str | None =
     enriched = C.with_clean_columns(session.spread(raw, ID), TEXT)
     enriched = session.cut_lineage(enriched)
     write_table(enriched, f"{out}/enriched_corpus")
-    write_json(spark, profile_report(raw, enriched), f"{out}/profile")
+    write_json(spark, P.profile_report(raw, enriched, CONTENT_COLUMNS, LABEL, TEXT, ID), f"{out}/profile")
     write_table(P.summary_stats(enriched, "text_word_count", [LABEL])
                 .where(F.col(LABEL).isNotNull()), f"{out}/word_count_by_genre")
     write_table(C.preview(enriched, ID, 20), f"{out}/preview")
@@ -120,9 +95,9 @@ def train_linear_baselines(spark: SparkSession, data_dir: str, output_dir: str |
     test_long = long.where(F.col("split") == "test").drop("split")
     val_long = long.where(F.col("split") == "validation").drop("split")
     metrics = E.overall_metrics(test_long)
-    report = E.class_report(test_long, GENRES)
+    report = E.class_report(test_long, GENRES, LINEAR_MODELS)
     write_table(report, f"{out}/class_report")
-    write_table(E.confusion_matrix(test_long, GENRES), f"{out}/confusion_matrix")
+    write_table(E.confusion_matrix(test_long, GENRES, LINEAR_MODELS), f"{out}/confusion_matrix")
     wide = preds.where(F.col("split") == "test").groupBy(ID, LABEL) \
         .pivot("model", LINEAR_MODELS).agg(F.first("prediction"))
     wide = wide.select(ID, LABEL, *[F.col(m).alias(f"{m}_prediction") for m in LINEAR_MODELS])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,15 +70,6 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be opened by Python."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Give a narrow scan at least one partition per core.
 

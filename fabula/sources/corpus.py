@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -71,3 +73,15 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def written_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table as Parquet and return it as read back, so it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_json(spark: SparkSession, obj: dict, path: str) -> None:
+    """Write one JSON document as a single-line text file through Spark's writer."""
+    spark.createDataFrame([(json.dumps(obj, default=str),)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(path)

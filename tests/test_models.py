@@ -15,7 +15,7 @@ def test_metrics_example(spark):
     m = E.overall_metrics(preds).first()
     assert m.accuracy == pytest.approx(0.75)
     assert m.macro_f1 == pytest.approx(11 / 15) and m.weighted_f1 == pytest.approx(23 / 30)
-    rep = {r.label: r for r in E.class_report(preds, ["A", "B", "C"]).collect()}
+    rep = {r.label: r for r in E.class_report(preds, ["A", "B", "C"], ["m"]).collect()}
     assert rep["A"].f1 == pytest.approx(0.8) and rep["C"].f1 == 0.0
     assert rep["macro avg"].f1 == pytest.approx(22 / 45) and rep["macro avg"].support == 4
 
