@@ -76,20 +76,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def candidate_links(classes: DataFrame, similarity: float, leaders: int) -> DataFrame:
     """Pairs (a, b) of texts that may be similar enough, from (id, n_shingles, sketch, keys)."""
-    entries = classes.select("id", F.explode("keys").alias("key"))
-    order = [F.col("id"), *[F.struct(F.xxhash64(F.lit(i), "key", "id"), "id") for i in range(1, leaders)]]
+    entries = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
+    text = F.struct("id", "n_shingles").alias("text")
+    order = [F.struct(F.lit(0) if i == 0 else F.xxhash64(F.lit(i), "key", "id"), text) for i in range(leaders)]
     led = (entries.groupBy("key").agg(F.count("*").alias("n"), *[F.min(o).alias(f"l{i}") for i, o in enumerate(order)])
            .where("n > 1"))
-    leader = F.explode(F.array_distinct(F.array("l0", *[f"l{i}.id" for i in range(1, leaders)])))
-    pairs = (entries.join(led, "key").select("id", leader.alias("leader")).where("id != leader")
+    # a leader of quite another size can't be similar enough
+    near = lambda x: (x["id"] != F.col("id")) & (F.least(x["n_shingles"], "n_shingles")
+                                                 >= similarity * F.greatest(x["n_shingles"], "n_shingles") - 1e-9)
+    leader = F.explode(F.array_distinct(F.filter(F.array(*[f"l{i}.text" for i in range(leaders)]), near))["id"])
+    pairs = (entries.join(led, "key").select("id", leader.alias("leader"))
              .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"s_{c}"))
+    side = lambda c: classes.select(F.col("id").alias(c), F.col("sketch").alias(f"s_{c}"))
     union = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, SKETCH)
     shared = F.size(F.array_intersect("union", F.array_intersect("s_a", "s_b"))) / F.size("union")
     # an estimate from n values strays by four standard deviations once in ten thousand pairs
     slack = 4 * F.sqrt(similarity * (1 - similarity) / F.size("union"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-9)
             .withColumn("union", union).where(shared >= similarity - slack).select("a", "b"))
 
 

@@ -151,8 +151,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     known = rows.where("doc_id is not null")
     firsts = stored(known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     leading = known.join(firsts.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"])
-    phrases = recurring(leading.select("doc_id", F.explode("phrases").alias("phrase")).distinct(), "phrase")
-    phrases = phrases.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))  # of one text each
+    phrases = recurring(leading.select("doc_id", F.explode("phrases").alias("phrase")), "phrase")
+    phrases = phrases.groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))  # of one text each
     located = stored(docs.select("doc_id", "text").join(phrases, "doc_id").mapInArrow(
         located_windows, "doc_id long, digest string, text string, starts array<long>, windows array<long>"))
     windows = (located.select("doc_id", "digest", F.explode(F.arrays_zip("windows", "starts")).alias("at"))
