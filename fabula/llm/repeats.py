@@ -89,54 +89,46 @@ def text_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def located_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text the windows around its recurring phrases: where they start and their hashes."""
+    """The hashes of each text's windows around its recurring phrases."""
     for batch in batches:
         for begin in range(0, batch.num_rows, SHARD):
             shard = batch.slice(begin, SHARD)
             automaton = phrase_automaton(np.unique(shard.column("phrases").flatten().to_numpy()))
-            starts, hashes, digests = [], [], []
+            hashes = []
             for text in utf8_texts(shard.column("text")):
                 words = word_hashes(text)
                 symbols = word_symbols(words)
                 recurring = np.zeros(len(words), bool)
                 ends = [end for end, _ in automaton.iter(as_text(symbols))]
                 recurring[np.asarray(ends, np.int64) - (PHRASE - 1)] = True
-                own = np.flatnonzero(recurring[characteristic_places(phrase_codes(symbols))])
-                starts.append(own)
-                hashes.append(sequence_hashes(words, WINDOW)[own])
-                digests.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [shard.column("doc_id"), pa.array(digests), shard.column("text"), long_lists(starts), long_lists(hashes)],
-                ["doc_id", "digest", "text", "starts", "windows"])
+                own = recurring[characteristic_places(phrase_codes(symbols))]
+                hashes.append(np.unique(sequence_hashes(words, WINDOW)[own]))
+            yield pa.RecordBatch.from_arrays([shard.column("doc_id"), long_lists(hashes)], ["doc_id", "windows"])
 
 
 def without_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts less the words in windows that begin at ``repeated``: removed words, digest and text of the others."""
+    """Texts less the words in windows whose hash is in ``repeated``: removed words, digest and text of the others."""
     for batch in batches:
-        removed, digests, texts = [], [], []
-        for text, starts in zip(utf8_texts(batch.column("text")), batch.column("repeated"), strict=True):
+        before, removed, digests, texts = [], [], [], []
+        for text, repeated in zip(utf8_texts(batch.column("text")), batch.column("repeated"), strict=True):
             words = text.split()
+            windows = sequence_hashes(word_hashes(text), WINDOW)
+            places = np.flatnonzero(np.isin(windows, np.asarray(repeated.values).view(np.uint64)))
             edges = np.zeros(len(words) + 1, np.int64)
-            places = np.asarray(starts.values)
             np.add.at(edges, places, 1)
             np.add.at(edges, places + WINDOW, -1)
             gone = np.cumsum(edges[:-1]) > 0
             kept = b" ".join([word for word, out in zip(words, gone.tolist(), strict=True) if not out])
+            before.append(hashlib.sha256(b" ".join(words)).hexdigest())
             removed.append(int(gone.sum()))
             digests.append(hashlib.sha256(kept).hexdigest())
             texts.append(kept.decode())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("digest"), pa.array(removed, pa.int64()), pa.array(digests), pa.array(texts)],
+            [batch.column("doc_id"), pa.array(before, pa.string()), pa.array(removed, pa.int64()),
+             pa.array(digests, pa.string()), pa.array(texts, pa.string())],
             ["doc_id", "digest", "n_removed", "new_digest", "kept_text"])
 
 
-def recurring(entries: DataFrame, key: str) -> DataFrame:
-    """The (key, doc_id) rows whose key occurs in several documents, with the smallest as ``first``."""
-    shared = (entries.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").drop("last"))
-    return entries.join(shared, key)
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document less the passages that one with a smaller doc_id has.
 
@@ -145,21 +137,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed, empty where everything was).  Windows are judged on the texts as
     they come in.  Null texts have no words.  Rows that share an id count as
     one document's; rows with a null id come after all others and stay whole.
+
+    What is shuffled for each phrase or window is its hash and an id; texts
+    themselves are read again where they are needed, never stored.
     """
-    rows = stored(docs.select("doc_id", "text").mapInArrow(
-        text_digests, "doc_id long, n_words long, digest string, phrases array<long>"))
+    texts = docs.select("doc_id", "text")
+    rows = stored(texts.mapInArrow(text_digests, "doc_id long, n_words long, digest string, phrases array<long>"))
     known = rows.where("doc_id is not null")
     firsts = stored(known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     leading = known.join(firsts.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"])
-    phrases = recurring(leading.select("doc_id", F.explode("phrases").alias("phrase")), "phrase")
-    phrases = phrases.groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases"))  # of one text each
-    located = stored(docs.select("doc_id", "text").join(phrases, "doc_id").mapInArrow(
-        located_windows, "doc_id long, digest string, text string, starts array<long>, windows array<long>"))
-    windows = (located.select("doc_id", "digest", F.explode(F.arrays_zip("windows", "starts")).alias("at"))
-               .select("doc_id", "digest", "at.*"))
-    repeated = (recurring(windows, "windows").where("doc_id > first")
-                .groupBy("doc_id", "digest").agg(F.collect_list("starts").alias("repeated")))
-    changed = (located.select("doc_id", "digest", "text").join(repeated, ["doc_id", "digest"]).mapInArrow(
+    phrases = leading.select("doc_id", F.explode("phrases").alias("phrase"))
+    recurring = phrases.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
+    patterns = stored(phrases.join(recurring, "phrase").groupBy("doc_id").agg(F.collect_set("phrase").alias("phrases")))
+    windows = stored(texts.join(patterns, "doc_id").mapInArrow(located_windows, "doc_id long, windows array<long>"))
+    windows = windows.select("doc_id", F.explode("windows").alias("window"))
+    shared = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").select("window", "first"))
+    repeated = stored(windows.join(shared, "window").where("doc_id > first")
+                      .groupBy("doc_id").agg(F.collect_set("window").alias("repeated")))
+    changed = (texts.join(repeated, "doc_id").mapInArrow(
         without_windows, "doc_id long, digest string, n_removed long, new_digest string, kept_text string")
         .dropDuplicates(["doc_id", "digest"]))
     whole = rows.drop("phrases").join(firsts, "digest", "left").join(changed, ["doc_id", "digest"], "left")

@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame
 
 from fabula.session import shared_dir
 
+# Spark deletes a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Later uses read the files: nothing is computed twice, row order and
     generated ids stay fixed, and a lost executor costs no more than its tasks.
+    The shuffle files behind the table are deleted once it is written, so the
+    disk a job needs is that of its largest step, not of all steps together.
     """
     path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
