@@ -15,28 +15,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabula.llm.hashing import mixed, sequence_hashes, utf8_texts, word_hashes
 from fabula.llm.tables import stored
-from fabula.llm.words import read_documents
+from fabula.llm.words import bind, read_documents
 
 SKETCH = 32  # values kept of each text
 RUN = 4  # neighbouring values that make up one entry of the inverted lists
-ENDS = np.array([1, 2], np.uint64)  # stand before and after the values of a text that is kept whole
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``length`` words; of all words together if there are fewer."""
+    """Sorted hashes of the distinct runs of ``length`` words; of all words together if there are fewer.
+
+    The hashes have 63 bits, so that they keep their order as signed longs.
+    """
     words = word_hashes(text.lower())  # of bytes, this changes A to Z only
-    return np.unique(sequence_hashes(words, min(length, len(words)))) if len(words) else words
+    return np.unique(sequence_hashes(words, min(length, len(words))) >> np.uint64(1)) if len(words) else words
 
 
-def sketch_keys(values: np.ndarray) -> np.ndarray:
-    """Entries of the inverted lists for a text with these sorted shingle hashes."""
-    line = np.concatenate([ENDS[:1], values[:SKETCH], ENDS[1:] if len(values) <= SKETCH else ENDS[:0]])
-    return np.unique(sequence_hashes(line, min(RUN, len(line))))
+def sketch_keys(sketch: Column, n_shingles: Column) -> Column:
+    """Entries of the inverted lists for a text with this sketch, which has marks at the ends that it reaches."""
+    mark = F.array(F.lit(-1).cast("long"))
+    line = F.concat(mark, sketch, F.when(n_shingles <= SKETCH, mark).otherwise(F.array().cast("array<long>")))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(line) - RUN + 1))
+    return bind(line, lambda line: F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(line, i, RUN)))))
 
 
 def long_lists(lists: list[np.ndarray]) -> pa.Array:
@@ -75,25 +79,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def candidate_links(classes: DataFrame, similarity: float, leaders: int) -> DataFrame:
-    """Pairs (a, b) of texts that may be similar enough, from (id, n_shingles, sketch, keys)."""
-    entries = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
+    """Pairs (a, b) of texts that may be similar enough, from (id, n_shingles, sketch)."""
+    entries = classes.select("id", "n_shingles", F.explode(sketch_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
+    # most values stand in one text only: they leave before anything else is gathered about them
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    entries = stored(entries.join(shared, "key", "left_semi"))
     text = F.struct("id", "n_shingles").alias("text")
     order = [F.struct(F.lit(0) if i == 0 else F.xxhash64(F.lit(i), "key", "id"), text) for i in range(leaders)]
-    led = (entries.groupBy("key").agg(F.count("*").alias("n"), *[F.min(o).alias(f"l{i}") for i, o in enumerate(order)])
-           .where("n > 1"))
+    led = entries.groupBy("key").agg(*[F.min(o).alias(f"l{i}") for i, o in enumerate(order)])
     # a leader of quite another size can't be similar enough
     near = lambda x: (x["id"] != F.col("id")) & (F.least(x["n_shingles"], "n_shingles")
                                                  >= similarity * F.greatest(x["n_shingles"], "n_shingles") - 1e-9)
     leader = F.explode(F.array_distinct(F.filter(F.array(*[f"l{i}.text" for i in range(leaders)]), near))["id"])
-    pairs = (entries.join(led, "key").select("id", leader.alias("leader"))
-             .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
+    # a text has at most as many leaders as its sketch has entries, times ``leaders``
+    led_by = entries.join(led, "key").select("id", leader.alias("leader")).groupBy("id").agg(F.collect_set("leader").alias("led_by"))
     side = lambda c: classes.select(F.col("id").alias(c), F.col("sketch").alias(f"s_{c}"))
-    union = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect("union", F.array_intersect("s_a", "s_b"))) / F.size("union")
+    union = F.slice(F.sort_array(F.array_union("s_id", "s_leader")), 1, SKETCH)
+    common = F.size(F.array_intersect("union", F.array_intersect("s_id", "s_leader"))) / F.size("union")
     # an estimate from n values strays by four standard deviations once in ten thousand pairs
     slack = 4 * F.sqrt(similarity * (1 - similarity) / F.size("union"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .withColumn("union", union).where(shared >= similarity - slack).select("a", "b"))
+    return (led_by.join(side("id"), "id").select("id", "s_id", F.explode("led_by").alias("leader"))
+            .join(side("leader"), "leader").withColumn("union", union).where(common >= similarity - slack)
+            .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, leaders: int = 3) -> DataFrame:
@@ -110,12 +117,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, leader
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, shingle) for t in utf8_texts(batch.column("text"))]
-            signs = [np.array([mixed(s).sum(), mixed(s ^ ENDS[1]).sum()], np.uint64) if len(s) else s for s in sets]
+            signs = [np.array([mixed(s).sum(), mixed(~s).sum()], np.uint64) if len(s) else s for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), long_lists(signs),
-                 long_lists([np.sort(s[:SKETCH].view(np.int64)).view(np.uint64) for s in sets]),
-                 long_lists([sketch_keys(s) if len(s) else s for s in sets])],
-                ["doc_id", "n_shingles", "sign", "sketch", "keys"])
+                 long_lists([s[:SKETCH] for s in sets])],
+                ["doc_id", "n_shingles", "sign", "sketch"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,21 +132,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, leader
                     ["id", "shingles"])
 
     rows = stored(docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, sign array<long>, sketch array<long>, keys array<long>")
-        .withColumns({"sign_a": F.get("sign", F.lit(0)), "sign_b": F.get("sign", F.lit(1))}).drop("sign"))
+        sketched, "doc_id long, n_shingles long, sign array<long>, sketch array<long>")
+        .withColumns({"sign_a": F.get("sign", F.lit(0)), "sign_b": F.get("sign", F.lit(1)),
+                      "row": F.monotonically_increasing_id()}).drop("sign"))
     sign = ["sign_a", "sign_b", "n_shingles"]
-    equal = stored(rows.where("n_shingles > 0").groupBy(*sign).agg(F.min("doc_id").alias("id")).where("id is not null"))
-    classes = stored(rows.join(equal.withColumnRenamed("id", "doc_id"), [*sign, "doc_id"])
-                     .select(F.col("doc_id").alias("id"), "n_shingles", "sketch", "keys").dropDuplicates(["id"]))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row")))
+    equal = stored(rows.where("n_shingles > 0").groupBy(*sign).agg(first.alias("first")).where("first is not null")
+                   .select(*sign, F.col("first.doc_id").alias("id"), "first.row"))
+    compared = stored(equal.groupBy("id").agg(F.min("row").alias("row")))
+    classes = stored(rows.join(compared, "row").select("id", "n_shingles", "sketch"))
     pairs = stored(candidate_links(classes, percent / 100, leaders))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # written first, so that Spark knows its size and shuffles no texts to find the few that matter
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id").dropDuplicates(["id"]).mapInArrow(
         full_sets, "id long, shingles array<long>"))
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     links = (pairs.join(side("a"), "a").join(side("b"), "b")
              .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
-    groups = (equal.join(connected_components(links), "id", "left")
+    groups = (equal.drop("row").join(connected_components(links), "id", "left")
               .select(*sign, F.coalesce("component_id", "id").alias("component_id")))
     return (rows.join(groups, sign, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
