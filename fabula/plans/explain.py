@@ -9,6 +9,7 @@ from fabula import session
 from fabula.functions.lexicons import GENRES
 from fabula.operators import evaluate as E
 from fabula.operators import explain as X
+from fabula.plans import sequence
 from fabula.plans.corpus import ID, LABEL, TEXT
 from fabula.plans.models import ALL_MODELS, joined_predictions, model_tables
 from fabula.sources.corpus import write_table
@@ -20,8 +21,12 @@ def disagreement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.disagreements(joined_predictions(spark, data_dir), PRED_COLS, LABEL)
 
 
-def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Disagreement rows; also writes top features, the ordered disagreement table and case report."""
+def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   bundle: str | None = None) -> DataFrame:
+    """Disagreement rows; also writes top features, the ordered disagreement table and case report.
+
+    Given the path of a complete saved sequence model, writes its most salient words by genre too.
+    """
     out = output_dir or session.output_dir(spark, "explain_models")
     dis = disagreement_rows(spark, data_dir)
     _, weights = model_tables(spark, data_dir)
@@ -33,6 +38,10 @@ def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     cases = X.case_rows(dis, ev, PRED_COLS, ALL_MODELS, LABEL, TEXT, ID)
     X.case_markdown(cases).coalesce(1).orderBy("case").select("value") \
         .write.mode("overwrite").text(f"{out}/case_report")
+    model = sequence.load_bundle(spark, bundle)
+    if model:
+        seqs, _ = sequence.sequence_inputs(spark, data_dir, max_len=model.config["max_len"], index=model.index)
+        write_table(sequence.top_salient_words(model, seqs), f"{out}/saliency_by_label")
     return dis
 
 
