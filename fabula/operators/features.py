@@ -17,23 +17,23 @@ from fabula import session
 from fabula.functions import text as T
 
 
-def ordered_index(df: DataFrame, key: str, out: str, prefix_len: int = 2) -> DataFrame:
+def ordered_index(df: DataFrame, key: str, out: str) -> DataFrame:
     """Number rows 0..n-1 in code-point order of ``key`` without a single-task sort.
 
-    Rows are ranked within buckets of equal key prefix (many parallel tasks),
-    and each bucket's offset comes from a small per-prefix count table.  That
-    table has one row per distinct prefix, which for n-gram terms over
-    [a-z0-9 ] is at most 37^2 rows, so it is broadcast.
+    Rows are sorted in even key ranges, one task each.  A row's number is its
+    place in its range plus the size of all earlier ranges; that offset table
+    has one row per range, so it is broadcast.
     """
-    keyed = df.withColumn("_prefix", F.substring(key, 1, prefix_len))
-    sizes = keyed.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_bn"))
-    before = Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_prefix", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy("_prefix").orderBy(key)
-    ranked = keyed.withColumn("_r", F.row_number().over(inner))
-    return ranked.join(F.broadcast(offsets), "_prefix") \
-        .withColumn(out, (F.col("_off") + F.col("_r") - 1).cast("int")) \
-        .drop("_prefix", "_r", "_off")
+    placed = session.cut_lineage(df.repartitionByRange(key).sortWithinPartitions(key)
+                                 .withColumn("_id", F.monotonically_increasing_id()))
+    # The generated id holds the partition above bit 33 and the row's place in it below.
+    ranged = placed.withColumn("_range", F.shiftright("_id", 33))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return ranged.join(F.broadcast(offsets), "_range") \
+        .withColumn(out, (F.col("_off") + F.col("_id") - F.shiftleft("_range", 33)).cast("int")) \
+        .drop("_id", "_range", "_off")
 
 
 def term_lists(df: DataFrame, clean_col: str, id_col: str) -> DataFrame:
