@@ -1,17 +1,19 @@
 """Groups of near-duplicate texts by the Jaccard similarity of their word shingles.
 
 One hash function orders all shingles; a document's sketch is its smallest
-values.  Inverted lists hold the documents in which the same few values stand
-next to each other in the sketch: near-duplicates share many such runs, while
-a common passage alone rarely gives one.  Each list links its members to a few
-leaders instead of pairing all of them, an estimate from the union of both
-sketches drops most false pairs, and the full shingle sets decide on the rest.
+values.  Texts that are similar enough have most of their sketches in common, so
+they share one of their rarest values too: inverted lists of these hold every
+pair that can matter.  The most typical text of a list is compared with all
+others first, which joins most families at once.  Then all pairs of a list whose
+groups are still apart are compared.  An estimate from the union of both sketches
+drops most false pairs with typical texts, and the full shingle sets decide.
 Texts with equal sets are one class from the start, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from fabula.llm.tables import stored
 from fabula.llm.words import bind, read_documents
 
 SKETCH = 32  # values kept of each text
-RUN = 4  # neighbouring values that make up one entry of the inverted lists
+PART = 500  # texts of a long list that one task compares with the whole list
 
 
 def shingle_set(text: bytes, length: int) -> np.ndarray:
@@ -35,14 +37,6 @@ def shingle_set(text: bytes, length: int) -> np.ndarray:
     return np.unique(sequence_hashes(words, min(length, len(words))) >> np.uint64(1)) if len(words) else words
 
 
-def sketch_keys(sketch: Column, n_shingles: Column) -> Column:
-    """Entries of the inverted lists for a text with this sketch, which has marks at the ends that it reaches."""
-    mark = F.array(F.lit(-1).cast("long"))
-    line = F.concat(mark, sketch, F.when(n_shingles <= SKETCH, mark).otherwise(F.array().cast("array<long>")))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(line) - RUN + 1))
-    return bind(line, lambda line: F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(line, i, RUN)))))
-
-
 def long_lists(lists: list[np.ndarray]) -> pa.Array:
     """An Arrow column of lists of longs."""
     ends = np.cumsum([0, *map(len, lists)])
@@ -78,32 +72,99 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
 
 
-def candidate_links(classes: DataFrame, similarity: float, leaders: int) -> DataFrame:
-    """Pairs (a, b) of texts that may be similar enough, from (id, n_shingles, sketch)."""
-    entries = classes.select("id", "n_shingles", F.explode(sketch_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
+def listed_texts(classes: DataFrame, percent: int) -> DataFrame:
+    """Texts that may have a near-duplicate, from (id, n_shingles, sketch), with ``common``, ``rare`` and ``weight``.
+
+    Two texts that are similar enough have at least ``common`` sketch values in
+    common.  If each text leaves out its ``common`` - 1 most frequent values, one
+    of those in common is left in both: ``rare`` has the values that remain and
+    stand in other texts too, the rarest first.  ``weight`` is high for texts
+    made of frequent values, as the origin of many edited copies is.
+    """
+    share = percent / 100
+    estimated = max(1, math.ceil(SKETCH * share - 4 * math.sqrt(SKETCH * share * (1 - share))))
+    common = F.least(F.lit(estimated), F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
+    values = classes.select("id", F.explode("sketch").alias("value"))
     # most values stand in one text only: they leave before anything else is gathered about them
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    entries = stored(entries.join(shared, "key", "left_semi"))
-    text = F.struct("id", "n_shingles").alias("text")
-    order = [F.struct(F.lit(0) if i == 0 else F.xxhash64(F.lit(i), "key", "id"), text) for i in range(leaders)]
-    led = entries.groupBy("key").agg(*[F.min(o).alias(f"l{i}") for i, o in enumerate(order)])
-    # a leader of quite another size can't be similar enough
-    near = lambda x: (x["id"] != F.col("id")) & (F.least(x["n_shingles"], "n_shingles")
-                                                 >= similarity * F.greatest(x["n_shingles"], "n_shingles") - 1e-9)
-    leader = F.explode(F.array_distinct(F.filter(F.array(*[f"l{i}.text" for i in range(leaders)]), near))["id"])
-    # a text has at most as many leaders as its sketch has entries, times ``leaders``
-    led_by = entries.join(led, "key").select("id", leader.alias("leader")).groupBy("id").agg(F.collect_set("leader").alias("led_by"))
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("sketch").alias(f"s_{c}"))
-    union = F.slice(F.sort_array(F.array_union("s_id", "s_leader")), 1, SKETCH)
-    common = F.size(F.array_intersect("union", F.array_intersect("s_id", "s_leader"))) / F.size("union")
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    known = values.join(shared, "value").groupBy("id").agg(
+        F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("shared"))
+    return (classes.join(known, "id").withColumn("common", common).withColumn("n_rare", F.size("shared") - F.col("common") + 1).where("n_rare > 0")
+            .withColumn("rare", F.slice("shared", 1, F.col("n_rare"))).drop("shared", "n_rare"))
+
+
+def similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, given as arrays, have a Jaccard similarity of at least ``percent``/100."""
+    return (100 + percent) * F.size(F.array_intersect(a, b)) >= percent * (F.size(a) + F.size(b))
+
+
+def may_match(a: str, b: str, percent: int) -> Column:
+    """Whether the texts in structs ``a`` and ``b`` may be similar enough, by their sizes and sketches."""
+    share = percent / 100
+    sizes, sketches = [F.col(f"{x}.n_shingles") for x in (a, b)], [F.col(f"{x}.sketch") for x in (a, b)]
     # an estimate from n values strays by four standard deviations once in ten thousand pairs
-    slack = 4 * F.sqrt(similarity * (1 - similarity) / F.size("union"))
-    return (led_by.join(side("id"), "id").select("id", "s_id", F.explode("led_by").alias("leader"))
-            .join(side("leader"), "leader").withColumn("union", union).where(common >= similarity - slack)
-            .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
+    alike = bind(F.slice(F.sort_array(F.array_union(*sketches)), 1, SKETCH), lambda union: (
+        F.size(F.array_intersect(union, F.array_intersect(*sketches))) / F.size(union)
+        >= share - 4 * F.sqrt(share * (1 - share) / F.size(union))))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & alike
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, leaders: int = 3) -> DataFrame:
+def with_groups(rows: DataFrame, groups: DataFrame, column: str = "id", name: str = "component") -> DataFrame:
+    """``rows`` with the group of the text in ``column``, which is its own id if it has no link."""
+    groups = groups.select(F.col("id").alias(column), F.col("component_id").alias(name))
+    return rows.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
+
+
+def typical_links(texts: DataFrame, confirmed: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) of texts to the most typical one of a list, then of those not joined to it, and so on.
+
+    This saves comparisons and decides nothing: it ends when a round no longer halves what is left to compare.
+    """
+    side = lambda c: texts.select(F.col("id").alias(c), F.struct("n_shingles", "sketch").alias(f"text_{c}"))
+    load = lambda rows: rows.groupBy("value").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    rest = stored(texts.select("id", "weight", F.explode("rare").alias("value")))
+    links, cheap = None, 100 * texts.count()
+    before, now = math.inf, load(rest)
+    while links is None or cheap < now < before / 2:
+        led = rest.join(rest.groupBy("value").agg(F.max(F.struct("weight", "id"))["id"].alias("leader")), "value")
+        pairs = (led.where("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+                 .join(side("a"), "a").join(side("b"), "b").where(may_match("text_a", "text_b", percent)).select("a", "b"))
+        found = stored(confirmed(stored(pairs)))
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        rest = stored(with_groups(with_groups(led, groups), groups, "leader", "joined").where("component != joined")
+                      .select("id", "weight", "value"))
+        before, now = now, load(rest)
+    return links
+
+
+def open_links(texts: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All links (a, b) between texts that are in different groups so far.
+
+    Each list brings its texts' shingle sets together once, so that no set is copied for every pair.
+    """
+    lists = stored(with_groups(texts, groups).select("id", "component", "weight", F.explode("rare").alias("value")))
+    main = lists.groupBy("value").agg(F.max(F.struct("weight", "id", "component"))["component"].alias("main"))
+    # of two texts in different groups, one at least is outside the main group of the list
+    outside = F.col("component") != F.col("main")
+    split = stored(lists.join(main, "value").groupBy("value", "main").agg(F.count_if(outside).alias("n")).where("n > 0")
+                   .select("value", "main", F.ceil(F.col("n") / PART).alias("parts")))
+    text = F.struct("id", "component", "n_shingles", "common", "sketch", "rare", "shingles", outside.alias("outside"))
+    rows = lists.drop("weight").join(split, "value").join(texts.drop("weight"), "id").join(sets, "id")
+    left = rows.where(outside).select("value", F.pmod(F.xxhash64("id"), "parts").alias("part"), text.alias("x"))
+    right = rows.select("value", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), text.alias("y"))
+    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return (left.join(right, ["value", "part"])
+            .where(F.expr("x.component != y.component and (not y.outside or x.id < y.id)")
+                   & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+                   # texts that share several lists are compared in the first
+                   & (F.get(F.array_intersect("x.rare", "y.rare"), F.lit(0)) == F.col("value"))
+                   & (F.size(F.array_intersect("x.sketch", "y.sketch")) >= F.greatest("x.common", "y.common"))
+                   & similar("x.shingles", "y.shingles", percent))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate group of every document: doc_id, n_shingles, component_id and kept.
 
     Texts are linked if their shingle sets have a Jaccard similarity of at
@@ -141,15 +202,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, leader
                    .select(*sign, F.col("first.doc_id").alias("id"), "first.row"))
     compared = stored(equal.groupBy("id").agg(F.min("row").alias("row")))
     classes = stored(rows.join(compared, "row").select("id", "n_shingles", "sketch"))
-    pairs = stored(candidate_links(classes, percent / 100, leaders))
+    texts = stored(listed_texts(classes, percent))
     # written first, so that Spark knows its size and shuffles no texts to find the few that matter
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(paired, "id").dropDuplicates(["id"]).mapInArrow(
+    listed = stored(texts.select("id"))
+    sets = stored(docs.select(F.col("doc_id").alias("id"), "text").join(listed, "id").dropDuplicates(["id"]).mapInArrow(
         full_sets, "id long, shingles array<long>"))
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b", percent)).select("a", "b")
+
+    links = typical_links(texts, confirmed, percent)
+    links = links.union(stored(open_links(texts, sets, connected_components(links), percent)))
     groups = (equal.drop("row").join(connected_components(links), "id", "left")
               .select(*sign, F.coalesce("component_id", "id").alias("component_id")))
     return (rows.join(groups, sign, "left")

@@ -45,6 +45,19 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert len(set(group)) < len(texts)
 
 
+def test_near_duplicates_join_a_large_family_to_its_base(documents):
+    """Each copy is similar enough to the base, whose id is in the middle, but not to the other copies."""
+    base = [f"b{i}" for i in range(402)]
+    texts = []
+    for i in range(301):
+        copy = list(base)
+        for k in range(8) if i != 150 else ():
+            copy[5 + 50 * k + (i * (k + 3) + i // 40) % 40] = f"x{i}.{k}"
+        texts.append(" ".join(copy))
+    rows = near_duplicates.near_duplicates(documents(texts), 3, 85).collect()
+    assert {r.component_id for r in rows} == {0}
+
+
 def test_repeated_windows_equal_a_plain_scan(documents):
     texts = near_copies()
     seen, wanted = set(), {}
