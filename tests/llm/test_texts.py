@@ -58,6 +58,13 @@ def test_near_duplicates_join_a_large_family_to_its_base(documents):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_near_duplicates_link_short_texts_with_one_word_added(documents):
+    """Four of five shingles in common are exactly 80%, whichever of the five is missing."""
+    texts = [" ".join(f"s{i}.{k}" for k in range(n)) for i in range(40) for n in (8, 9)]
+    rows = near_duplicates.near_duplicates(documents(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(80)}
+
+
 def test_repeated_windows_equal_a_plain_scan(documents):
     texts = near_copies()
     seen, wanted = set(), {}
