@@ -11,6 +11,7 @@ and a logistic classifier trained on the outcome decides on each span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,7 +83,7 @@ def ruled_spans(text: str) -> list[tuple[int, int, int]]:
         free = found.end() if found else at + 1
         at = text.find("@", free)
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in [part.lstrip("0") for part in m[0].split(".")]):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if 12 <= len(digits := only_digits(m[0])) <= 19 and luhn(digits):
@@ -112,17 +113,31 @@ def voted_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     kind, the three votes, and how the span is set off and composed.
     """
     spans = []
+    # what is taken by a span, as disjoint stretches in order: overlapping ruled spans are one
+    starts, ends = [], []
+    for start, _, end in sorted(taken):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for kind, pattern in CANDIDATES.items():
+        new = []
         for m in pattern.finditer(text):
             start, end = m.span()
             if kind == "secret" and (not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0])):
                 continue
-            if any(start < e and s < end for s, *_, e in [(x[0], x[2]) for x in taken + spans]):
+            at = bisect_left(starts, end)  # the last stretch that begins before the candidate's end
+            if at and ends[at - 1] > start:
                 continue
+            new.append((start, end))
             before = text[max(0, start - CUE_REACH):start]
             votes = (well_formed(kind, m[0]), bool(PREFIXES[kind].match(m[0])), bool(CUES[kind].search(before)))
             looks = (before.rstrip()[-1:] in "=:\"'" and before.strip() != "", len(m[0]) >= 32, len(set(m[0])) >= 10)
             spans.append((start, KINDS.index(kind), end, "".join([f"{kind} ", *["01"[v] for v in (*votes, *looks)]])))
+        # matches of one pattern never overlap, so they join the stretches together
+        both = sorted([*zip(starts, ends, strict=True), *new])
+        starts, ends = [s for s, _ in both], [e for _, e in both]
     return spans
 
 

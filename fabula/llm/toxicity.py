@@ -1,6 +1,8 @@
 """A small convolutional classifier for toxic text.
 
-Words are hashed to rows of an embedding table.  Filters of several widths
+Words are hashed, and the hashes that enough training texts hold have rows in
+an embedding table; the range of hashes is so wide that words hardly ever
+share one.  Filters of several widths
 slide over the embedded words; each filter's largest response anywhere in the
 text enters a logistic layer, so one abusive phrase counts as much in a long
 text as in a short one.  Training is plain numpy on a bounded sample of
@@ -19,31 +21,46 @@ from pyspark.sql import functions as F
 from fabula.llm.tables import stored
 from fabula.llm.words import read_documents, whole_text
 
-BUCKETS = 1 << 16
+HASHES = 1 << 30
 WIDTHS = (1, 2, 3)
 FILTERS = 12  # of each width
 EMBEDDING = 12
-RARE = 5  # words in fewer documents of the sample stay without an embedding
+RARE = 5  # words in fewer documents of the sample have no embedding
 BLOCK = 100_000  # words of a text that are looked at together
 
 
-def word_buckets(text: Column) -> Column:
-    """The text's words, lower-cased and hashed to rows of the embedding table."""
+def word_hashes(text: Column) -> Column:
+    """The text's words, lower-cased and hashed."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(HASHES)).cast("int"))
 
 
 class ConvolutionalClassifier:
     """Embedding table, filters and logistic layer, with training by Adam."""
 
-    def __init__(self, seed: int = 5):
+    def __init__(self, known: np.ndarray, seed: int = 5):
+        """``known`` holds the hashes of words with an embedding, ascending; the table's last row is for all others."""
         random = np.random.default_rng(seed)
-        self.embedding = random.normal(0, 0.1, (BUCKETS, EMBEDDING)).astype(np.float32)
+        self.known = known
+        self.embedding = random.normal(0, 0.1, (len(known) + 1, EMBEDDING)).astype(np.float32)
+        self.embedding[-1] = 0
         self.filters = [random.normal(0, 0.3, (w, EMBEDDING, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         self.weights = random.normal(0, 0.3, len(WIDTHS) * FILTERS).astype(np.float32)
         self.prior = np.zeros(1, np.float32)
 
+    @classmethod
+    def trained(cls, texts: list[np.ndarray], labels: np.ndarray, **options) -> ConvolutionalClassifier:
+        """A classifier for hashed texts, with embeddings for the words that at least RARE of them hold."""
+        found, counts = np.unique(np.concatenate([np.unique(t) for t in texts] or [np.empty(0, np.int32)]), return_counts=True)
+        model = cls(found[counts >= RARE])
+        return model.fit([model.rows(t) for t in texts], labels, **options)
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """The words' rows in the embedding table."""
+        at = np.searchsorted(self.known, hashes)
+        return np.where(np.append(self.known, -1)[at] == hashes, at, len(self.known)).astype(np.int32)
+
     def responses(self) -> list[np.ndarray]:
         """For each width and place in a filter, the response to every row of the embedding table."""
         return [np.stack([self.embedding @ place for place in f]) for f in self.filters]
@@ -77,11 +94,9 @@ class ConvolutionalClassifier:
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, batch: int = 32,
             rate: float = 0.01, decay: float = 1e-2, seed: int = 5) -> ConvolutionalClassifier:
-        """Train on hashed texts.  Words in few of them end with an empty embedding."""
+        """Train on texts given as rows of the embedding table."""
         random = np.random.default_rng(seed)
-        seen = np.bincount(np.concatenate([np.unique(t) for t in texts] or [np.empty(0, int)]), minlength=BUCKETS)
-        self.embedding[seen < RARE] = 0
-        self.embedding[:, 0] = self.association(texts, labels, seen)
+        self.embedding[:-1, 0] = self.association(texts, labels)[:-1]
         share = labels.mean() if len(labels) else 0.0
         self.prior[0] = np.log((share + 1e-3) / (1 - share + 1e-3))
         if not 0 < share < 1:
@@ -94,7 +109,7 @@ class ConvolutionalClassifier:
             order = random.permutation(len(texts))
             for begin in range(0, len(order), batch):
                 chosen = order[begin:begin + batch]
-                gradients, rows = self.gradients([texts[i] for i in chosen], labels[chosen], seen)
+                gradients, rows = self.gradients([texts[i] for i in chosen], labels[chosen])
                 step += 1
                 for i, (p, g, (m, v)) in enumerate(zip(parameters, gradients, moments, strict=True)):
                     own = rows if i == 0 else slice(None)
@@ -104,31 +119,28 @@ class ConvolutionalClassifier:
                                       + decay * p[own])
         return self
 
-    @staticmethod
-    def association(texts: list[np.ndarray], labels: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    def association(self, texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """How surely each word goes with toxic texts: standard errors of its log odds ratio beyond two.
 
         The first dimension of the embedding starts from this, so that words
         too rare to be learned from alone don't have to be found by chance.
         """
-        toxic = np.bincount(np.concatenate([np.unique(t) for t, y in zip(texts, labels, strict=True) if y]
-                                           or [np.empty(0, int)]), minlength=BUCKETS)
+        held = lambda some: np.bincount(np.concatenate([np.unique(t) for t in some] or [np.empty(0, int)]),
+                                        minlength=len(self.embedding))
+        seen, toxic = held(texts), held([t for t, y in zip(texts, labels, strict=True) if y])
         ratio = (toxic + 0.5) / (seen - toxic + 0.5) * (len(texts) - labels.sum() + 1) / (labels.sum() + 1)
         error = np.sqrt(1 / (toxic + 0.5) + 1 / (seen - toxic + 0.5))
         return np.where(seen > 0, np.maximum(np.log(ratio) / error - 2, 0), 0)
 
-    def gradients(self, texts: list[np.ndarray], labels: np.ndarray, seen: np.ndarray):
+    def gradients(self, texts: list[np.ndarray], labels: np.ndarray):
         """Gradients of the mean log loss, and the embedding rows that the first of them is for."""
-        rows = np.unique(np.concatenate([*texts, np.zeros(1, int)]))
-        rows = rows[(seen[rows] >= RARE) | (rows == 0)]
-        local = np.full(BUCKETS, len(rows))
-        local[rows] = np.arange(len(rows))
-        embedding = np.vstack([self.embedding[rows] * (seen[rows] >= RARE)[:, None], np.zeros((1, EMBEDDING), np.float32)])
+        rows = np.unique(np.concatenate([*texts, [len(self.known)]]))
+        embedding = self.embedding[rows]
         responses = [np.stack([embedding @ place for place in f]) for f in self.filters]
         d_embedding, d_filters = np.zeros_like(embedding), [np.zeros_like(f) for f in self.filters]
         d_bias, d_weights, d_prior = np.zeros_like(self.bias), np.zeros_like(self.weights), np.zeros(1, np.float32)
         for text, label in zip(texts, labels, strict=True):
-            ids = local[text]
+            ids = np.searchsorted(rows, text)
             top, at = self.pooled(ids, responses)
             active = np.maximum(top + self.bias, 0)
             error = np.float32((1 / (1 + np.exp(-np.clip(active @ self.weights + self.prior[0], -30, 30))) - label)
@@ -145,48 +157,45 @@ class ConvolutionalClassifier:
                     words = ids[at[own] + place]
                     d_filters[k][place] += embedding[words].T * back[own]
                     np.add.at(d_embedding, words, back[own][:, None] * self.filters[k][place].T)
-        return [d_embedding[:-1], *d_filters, d_bias, d_weights, d_prior], rows
-
+        d_embedding[-1] = 0
+        return [d_embedding, *d_filters, d_bias, d_weights, d_prior], rows
 
-def training_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_words: int
-                    ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed texts and labels of at most ``most_rows`` documents, drawn by a hash of their id.
 
-    Documents of over ``most_words`` words are not drawn: the sample has to
-    fit the driver.
-    """
+def training_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashed texts and labels of at most ``most_rows`` documents, drawn by a hash of their id."""
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    ids = F.col("ids")
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most most_rows pairs of numbers
-            .select("doc_id", "toxic", word_buckets(whole_text()).alias("ids"))
-            .where(F.size(ids) <= most_words).dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas())
-    return [np.asarray(t, np.int64) for t in rows["ids"]], rows["toxic"].to_numpy(np.float32)
+            .select("doc_id", "toxic", word_hashes(whole_text()).alias("ids"))
+            .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas())
+    return [np.asarray(t, np.int32) for t in rows["ids"]], rows["toxic"].to_numpy(np.float32)
 
 
-def language_thresholds(scored: DataFrame, labels: DataFrame, least: int = 25,
-                        clean_weight: int = 3) -> dict[str, float]:
-    """For each language the score from which rejecting documents does the least harm.
+def language_thresholds(scored: DataFrame, labels: DataFrame, common: int = 200) -> tuple[dict[str, float], float]:
+    """For each language the score from which documents are rejected with the fewest errors, and one for all others.
 
-    A clean document lost weighs as much as ``clean_weight`` toxic ones kept.
-    Chosen from ``labels``, in steps of 0.01; equally good steps
-    give the one nearest to 0.5, and languages with fewer than ``least`` toxic
-    labels keep 0.5.
+    Errors are counted in steps of 0.01 over ``labels``.  Each language adds
+    ``common`` documents with the error rates of all languages to its own, so
+    the fewer labels it has, the nearer it stays to the common threshold.
+    Equally good steps give the one nearest to 0.5.
     """
     step = F.floor(F.col("score") * 100).cast("int")
-    rows = (scored.join(labels, "doc_id").where("lang is not null")
+    rows = (scored.join(labels, "doc_id")
             .groupBy("lang", step.alias("step")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
-    found = {}
-    for lang, group in rows.groupby("lang"):
+
+    def errors(group: pd.DataFrame) -> np.ndarray:
         toxic, n = (np.bincount(group["step"], group[c], minlength=101) for c in ("toxic", "n"))
-        if toxic.sum() >= least:
-            missed = np.append(0, np.cumsum(toxic))[:101]
-            errors = missed + clean_weight * np.cumsum((n - toxic)[::-1])[::-1]
-            found[lang] = min(range(1, 101), key=lambda s: (errors[s], abs(s - 50))) / 100
-    return found
+        return np.append(0, np.cumsum(toxic))[:101] + np.cumsum((n - toxic)[::-1])[::-1]
+
+    def best(wrong: np.ndarray) -> float:
+        return min(range(1, 101), key=lambda s: (round(wrong[s], 6), abs(s - 50))) / 100
+
+    if rows.empty:
+        return {}, 0.5
+    everywhere = errors(rows) / rows["n"].sum()
+    return {lang: best(errors(group) + common * everywhere) for lang, group in rows.groupby("lang")}, best(everywhere)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, *keep: str, most_rows: int = 6000,
-                   most_words: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, *keep: str, most_rows: int = 6000) -> DataFrame:
     """Toxicity of every document: the columns ``keep`` as the struct ``doc``, score and threshold.
 
     ``labels`` has doc_id and toxic (0 or 1) for some documents; rows with a
@@ -198,19 +207,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *keep: str, most_rows: in
     labels = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     for_thresholds = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    texts, marks = training_sample(docs, labels.where(~for_thresholds), most_rows, most_words)
-    model = docs.sparkSession.sparkContext.broadcast(ConvolutionalClassifier().fit(texts, marks))
+    texts, marks = training_sample(docs, labels.where(~for_thresholds), most_rows)
+    model = docs.sparkSession.sparkContext.broadcast(ConvolutionalClassifier.trained(texts, marks))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         responses = model.value.responses()
         for texts in batches:
-            yield pd.Series([model.value.score(ids, responses) for ids in texts], dtype="float64")
+            yield pd.Series([model.value.score(model.value.rows(ids), responses) for ids in texts], dtype="float64")
 
     scored = stored(docs.select("doc_id", "lang", F.struct(*keep).alias("doc"),
-                                F.pandas_udf(score, "double")(word_buckets(whole_text())).alias("score")))
-    thresholds = language_thresholds(scored, labels.where(for_thresholds))
+                                F.pandas_udf(score, "double")(word_hashes(whole_text())).alias("score")))
+    thresholds, common = language_thresholds(scored, labels.where(for_thresholds))
     chosen = [x for item in thresholds.items() for x in map(F.lit, item)]
-    threshold = F.coalesce(F.create_map(*chosen)[F.col("lang")], F.lit(0.5)) if chosen else F.lit(0.5)
+    threshold = F.coalesce(F.create_map(*chosen)[F.col("lang")], F.lit(common)) if chosen else F.lit(common)
     return scored.select("doc", "score", threshold.alias("threshold"))
 
 

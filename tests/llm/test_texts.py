@@ -113,6 +113,15 @@ def test_strict_spans_equal_plain_expressions():
         assert personal_data.ruled_spans(text) == plain_spans(text), repr(text)
 
 
+def test_long_runs_of_digits_and_many_spans():
+    zeros = "0" * 5000
+    assert personal_data.ruled_spans(f"{zeros}.1.1.1") == [(0, 1, 5006)]
+    assert personal_data.ruled_spans(f"{zeros}256.1.1.1 {'9' * 5000}") == []
+    text = "a@b.c 1.2.3.4 " * 50_000  # made up
+    ruled = personal_data.ruled_spans(text)
+    assert len(ruled) == 100_000 and personal_data.voted_spans(text, ruled) == []
+
+
 def test_redaction_masks_made_up_credentials_and_numbers(documents):
     # all of these are invented
     secret = "".join(draw.choices("0123456789abcdef", k=40))
@@ -143,16 +152,35 @@ def test_classifier_finds_planted_words(documents, spark):
     assert np.mean(right) >= 0.95
 
 
+def test_thresholds_move_little_with_one_more_label(spark):
+    """Languages with few labels stay near the common threshold, and no count of labels switches the rule."""
+    draw, rows = random.Random(2), []
+    for i in range(900):
+        toxic = i % 4 == 0
+        rows.append((i, ("en", "de", "fr", None)[min(3, i % 29)], min(0.99, max(0.0, draw.gauss(0.7 if toxic else 0.2, 0.2))), int(toxic)))
+    found = []
+    for n in (899, 900):
+        table = spark.createDataFrame(rows[:n], "doc_id long, lang string, score double, toxic int")
+        found.append(toxicity.language_thresholds(table.drop("toxic"), table.select("doc_id", "toxic")))
+    (before, common), (after, _) = found
+    assert all(abs(before[k] - after[k]) <= 0.05 for k in ("en", "de", "fr"))
+    assert 0.3 < common < 0.6 and all(abs(t - common) < 0.15 for t in before.values())
+
+
 def test_classifier_gradients():
-    model = toxicity.ConvolutionalClassifier()
-    texts, labels, seen = [np.array([3, 5, 9, 5]), np.array([7])], np.array([1.0, 0.0]), np.full(toxicity.BUCKETS, 9)
-    gradients, rows = model.gradients(texts, labels, seen)
+    model = toxicity.ConvolutionalClassifier(np.arange(12))
+    for name in ("embedding", "bias", "weights", "prior"):
+        setattr(model, name, getattr(model, name).astype(float))
+    model.filters = [f.astype(float) for f in model.filters]
+    texts, labels = [np.array([3, 5, 9, 5]), np.array([7])], np.array([1.0, 0.0])
+    gradients, rows = model.gradients(texts, labels)
     loss = lambda: -np.mean([np.log(abs(1 - y - model.score(t, model.responses()))) for t, y in zip(texts, labels, strict=True)])
     for values, gradient, at in ((model.filters[1], gradients[2], (1, 4, 2)), (model.weights, gradients[5], (8,)),
                                  (model.embedding, gradients[0], (5, 3))):
         own = at if values is not model.embedding else (int(np.flatnonzero(rows == at[0])[0]), at[1])
-        values[at] += 5e-3
+        before = values[at]
+        values[at] = before + 1e-5
         up = loss()
-        values[at] -= 1e-2
-        assert gradient[own] == pytest.approx((up - loss()) / 1e-2, abs=2e-3)
-        values[at] += 5e-3
+        values[at] = before - 1e-5
+        assert gradient[own] == pytest.approx((up - loss()) / 2e-5, abs=1e-4)
+        values[at] = before
