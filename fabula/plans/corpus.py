@@ -197,6 +197,26 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, lg_k: int = 14) -
         F.coalesce("distinct_tokens", F.lit(0)).cast("bigint").alias("distinct_tokens"))
 
 
+def corpus_cube(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Plots and distinct words by genre, source and release year, with every subtotal.
+
+    One scan builds a sketch of the words of each combination; subtotals are
+    unions of these sketches, so their cost doesn't grow with the corpus.
+    ``grouped_by`` names the columns that a row is grouped by, which tells a
+    null value from a subtotal.
+    """
+    keys = [LABEL, "source", "release_year"]
+    tokens = session.spread(plots(spark, data_dir).select(*keys, TEXT)) \
+        .select(*keys, T.posexplode_tokens(T.raw_tokens(TEXT)).alias("pos", "token"))
+    finest = tokens.groupBy(*keys).agg(F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n"),
+                                       F.hll_sketch_agg("token", lg_k).alias("words"))
+    name = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    cube = finest.cube(*keys).agg(name.alias("grouped_by"), F.sum("n").alias("n"),
+                                  F.hll_sketch_estimate(F.hll_union_agg("words")).alias("distinct_words"))
+    # without plots the grand total would be a row of its own
+    return cube.where("n is not null").select("grouped_by", *keys, "n", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"))
+
+
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     df = session.spread(plots(spark, data_dir).select(ID, TEXT), ID)
     return U.sentence_scores(df, TEXT, ID)
@@ -290,6 +310,16 @@ SELECT (count(*) - (SELECT count(*) FROM (SELECT DISTINCT title, summary, genre,
                                           FROM plots)))::BIGINT AS duplicate_rows FROM plots
 """
 
+CORPUS_CUBE_SQL = f"""
+WITH t AS (SELECT genre, source, release_year, plot_id,
+                  list_filter(regexp_split_to_array(lower(coalesce(summary, '')), '[{_WS}]+'), lambda x: x <> '') AS words FROM plots),
+w AS (SELECT genre, source, release_year, plot_id, unnest(CASE WHEN len(words) = 0 THEN [NULL] ELSE words END) AS word FROM t)
+SELECT concat_ws(',', CASE WHEN grouping(genre) = 0 THEN 'genre' END, CASE WHEN grouping(source) = 0 THEN 'source' END,
+                 CASE WHEN grouping(release_year) = 0 THEN 'release_year' END) AS grouped_by,
+       genre, source, release_year, count(DISTINCT plot_id)::BIGINT AS n, count(DISTINCT word)::BIGINT AS distinct_words
+FROM w GROUP BY CUBE (genre, source, release_year)
+"""
+
 TOP_WORDS_SQL = f"""
 WITH t AS (
   SELECT plot_id, u.pos, u.token

@@ -108,7 +108,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.naive_bayes(weights, docs.select(ID, LABEL), vocab, ID, LABEL, GENRES)
 
 
-def _training_vectors(docs: DataFrame, weights: DataFrame, vocab: DataFrame, classes,
+def training_vectors(docs: DataFrame, weights: DataFrame, vocab: DataFrame, classes,
                       max_rows: int = 2_000_000):
     """Labelled vectors for an iterative fit, and the number of terms.
 
@@ -129,13 +129,13 @@ def _training_vectors(docs: DataFrame, weights: DataFrame, vocab: DataFrame, cla
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, weights, vocab = in_domain_features(spark, data_dir)
-    data, n_terms = _training_vectors(docs, weights, vocab, GENRES)
+    data, n_terms = training_vectors(docs, weights, vocab, GENRES)
     return L.logistic_regression(data, n_terms, GENRES, vocab, LABEL)
 
 
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, weights, vocab = in_domain_features(spark, data_dir)
-    data, n_terms = _training_vectors(docs, weights, vocab, GENRES)
+    data, n_terms = training_vectors(docs, weights, vocab, GENRES)
     return L.linear_svm(data, n_terms, GENRES, vocab, LABEL)
 
 
