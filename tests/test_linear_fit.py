@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from fabula import session
 from fabula.operators import linear as L
 
 
@@ -51,6 +52,24 @@ def test_logistic_regression_reaches_the_balanced_l2_optimum(spark):
     assert np.abs(grad_b).max() < 1e-3
 
 
+def test_scores_of_a_term_table_match_a_plain_sum(spark):
+    vocab = spark.createDataFrame([("m", "a", 1.0), ("m", "b", 2.0), ("n", "a", 3.0)], "model string, term string, idf double")
+    weights = spark.createDataFrame(
+        [("m", "X", None, 0.5), ("m", "Y", None, 0.0), ("m", "X", "a", 1.0), ("m", "Y", "b", -1.0), ("n", "X", None, 1.0), ("n", "X", "a", 2.0)],
+        "model string, genre string, term string, weight double")
+    counts = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (1, "c", 4), (2, "c", 1)], "id long, term string, count long")
+    scores = L.linear_scores(counts, spark.range(1, 3), vocab, weights, "id")
+    got = {(r["id"], r["model"], r["genre"]): r["score"] for r in scores.collect()}
+    want = {(1, "m", "X"): 0.5 + 1 / 5 ** 0.5, (1, "m", "Y"): -2 / 5 ** 0.5, (1, "n", "X"): 3.0,
+            (2, "m", "X"): 0.5, (2, "m", "Y"): 0.0, (2, "n", "X"): 1.0}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_documents_by_key_get_partitions_that_grow_in_number_not_size(spark):
+    docs = session.spread(spark.range(20 * session.KEYED_ROWS, numPartitions=1), "id")
+    assert docs.rdd.getNumPartitions() == 20
+
+
 def test_svm_beats_the_majority_and_keeps_weights(spark):
     classes = ["A", "B", "C"]
     data, vocab, x, y, _ = _problem(spark)
