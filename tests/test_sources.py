@@ -27,3 +27,11 @@ def test_csv_markers_quotes_and_newlines(spark):
     got = {r.id: (r.summary, r.genre) for r in back.collect()}
     assert got == {1: ('He said "hi",\nthen left', None), 2: (None, "Comedy"), 3: (None, None),
                    4: (" x ", None)}
+
+
+def test_a_large_csv_export_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up texts with line breaks and quotes.
+    df = spark.range(50, numPartitions=1).selectExpr("id", "concat('line ', id, '\n\"quoted\", end') AS text")
+    io.write_csv(df, str(tmp_path / "csv"), rows_per_file=10)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 5
+    assert sorted(io.read_corpus_csv(spark, str(tmp_path / "csv"), "id bigint, text string").collect()) == sorted(df.collect())
