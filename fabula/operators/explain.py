@@ -72,11 +72,13 @@ def keyword_evidence(dis: DataFrame, pred_cols, text_col: str, id_col: str, cues
                                       lambda p: p.isin(list(cues))))
     lexicon = F.create_map(*[x for k, ws in cues.items()
                              for x in (F.lit(k), F.array(*[F.lit(w) for w in ws]))])
-    rows = dis.select(id_col, T.raw_tokens(text_col).alias("_toks"),
-                      F.explode(preds).alias("predicted_label"))
-    found = F.filter(F.element_at(lexicon, F.col("predicted_label")),
-                     lambda w: F.array_contains(F.col("_toks"), w))
-    return rows.select(id_col, "predicted_label", F.slice(found, 1, keep).alias("evidence")) \
+
+    def found(toks: Column) -> Column:
+        return F.transform(preds, lambda p: F.struct(p.alias("predicted_label"), F.slice(
+            F.filter(F.element_at(lexicon, p), lambda w: F.array_contains(toks, w)), 1, keep).alias("evidence")))
+    # As the one element of an array, a text's words are split once and not again for every cue.
+    by_label = F.flatten(F.transform(F.array(T.raw_tokens(text_col)), found))
+    return dis.select(id_col, T.explode_tokens(by_label).alias("_e")).select(id_col, "_e.*") \
         .where(F.size("evidence") > 0)
 
 
