@@ -82,11 +82,21 @@ def keyword_evidence(dis: DataFrame, pred_cols, text_col: str, id_col: str, cues
         .where(F.size("evidence") > 0)
 
 
+def first_cases(dis: DataFrame, id_col: str, n: int = 5) -> DataFrame:
+    """The n disagreement rows to explain: most different predictions first, then those all wrong."""
+    return dis.orderBy(F.col("num_unique_predictions").desc(), F.col("all_wrong").desc(), F.col(id_col)).limit(n)
+
+
+def case_evidence(dis: DataFrame, pred_cols, text_col: str, id_col: str, n: int = 5) -> DataFrame:
+    """Keyword evidence of the first n cases; the words of all other texts are never looked at."""
+    chosen = dis.join(F.broadcast(first_cases(dis, id_col, n).select(id_col)), id_col, "left_semi")
+    return keyword_evidence(chosen, pred_cols, text_col, id_col)
+
+
 def case_rows(dis: DataFrame, evidence: DataFrame, pred_cols, models, label_col: str,
               text_col: str, id_col: str, n: int = 5, chars: int = 300) -> DataFrame:
     """The first n disagreement cases with right and wrong models, misleading label and evidence."""
-    first = dis.orderBy(F.col("num_unique_predictions").desc(), F.col("all_wrong").desc(),
-                        F.col(id_col)).limit(n)
+    first = first_cases(dis, id_col, n)
     truth = F.coalesce(F.lower(label_col), F.lit("none"))
     verdicts = F.array(*[F.struct(F.lit(m).alias("m"),
                                   F.coalesce(F.lower(c), F.lit("none")).alias("p"))

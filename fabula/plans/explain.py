@@ -34,7 +34,7 @@ def explain_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_table(top, f"{out}/top_features", partition_by=["model"])
     ordered = dis.orderBy(F.col("num_unique_predictions").desc(), F.col("all_wrong").desc(), ID)
     write_table(ordered, f"{out}/disagreements")
-    ev = X.keyword_evidence(dis, PRED_COLS, TEXT, ID)
+    ev = X.case_evidence(dis, PRED_COLS, TEXT, ID)
     cases = X.case_rows(dis, ev, PRED_COLS, ALL_MODELS, LABEL, TEXT, ID)
     X.case_markdown(cases).coalesce(1).orderBy("case").select("value") \
         .write.mode("overwrite").text(f"{out}/case_report")
@@ -67,7 +67,7 @@ def keyword_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     dis = disagreement_rows(spark, data_dir)
-    ev = X.keyword_evidence(dis, PRED_COLS, TEXT, ID)
+    ev = X.case_evidence(dis, PRED_COLS, TEXT, ID)
     cases = X.case_rows(dis, ev, PRED_COLS, ALL_MODELS, LABEL, TEXT, ID)
     out = output_dir or session.output_dir(spark, "case_report")
     X.case_markdown(cases).coalesce(1).orderBy("case").select("value") \

@@ -20,3 +20,11 @@ def test_evidence_splits_each_text_once(spark):
     found = X.keyword_evidence(dis, PREDICTIONS, "summary", "id")
     assert {tuple(r[:2]): r[2] for r in found.collect()} == {(1, "horror"): ["ghost", "dark", "blood"]}
     assert optimized(found).count("split(") == 1
+
+
+def test_cases_look_for_evidence_in_their_own_texts_only(spark):
+    dis = disagreeing(spark, [(i, "Horror", f"ghost number {i}", "Horror", "Comedy") for i in range(1, 9)])
+    evidence = X.case_evidence(dis, PREDICTIONS, "summary", "id", n=2)
+    assert sorted(r["id"] for r in evidence.collect()) == [1, 2]
+    cases = X.case_rows(dis, evidence, PREDICTIONS, ["a", "b"], "genre", "summary", "id", n=2)
+    assert [(r["id"], r["evidence"]) for r in cases.collect()] == [(1, ["ghost"]), (2, ["ghost"])]
