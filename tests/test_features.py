@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fabula.operators import features as Fe
+from fabula.operators import profile as P
 
 
 def _docs(spark, texts):
@@ -45,3 +46,15 @@ def test_label_codes_sort_by_code_point(spark):
     df = spark.createDataFrame([(" ACTION",), ("Action",), ("horror",), ("Romance",), (None,)], "g string")
     got = [r.g for r in Fe.encode_labels(df, "g").orderBy("label_id").collect()]
     assert got == [" ACTION", "Action", "Romance", "horror"]
+
+
+def scattered_words(spark):
+    """Words that tie in number and differ by text and place only; d is in the text with the highest id."""
+    far = 2 ** 63 - 1
+    return spark.createDataFrame([(far, "d d"), (None, "z c"), (-far - 1, "b a"), (5, "e a")], "id long, neural string")
+
+
+def test_top_tokens_are_counted_without_sorting_them(spark):
+    top = P.top_tokens(scattered_words(spark), "neural", "id")
+    assert [r.token for r in top.orderBy("rank").collect()] == ["a", "d", "z", "c", "b", "e"]
+    assert "SortAggregate" not in top._jdf.queryExecution().toString()
