@@ -58,3 +58,9 @@ def test_top_tokens_are_counted_without_sorting_them(spark):
     top = P.top_tokens(scattered_words(spark), "neural", "id")
     assert [r.token for r in top.orderBy("rank").collect()] == ["a", "d", "z", "c", "b", "e"]
     assert "SortAggregate" not in top._jdf.queryExecution().toString()
+
+
+def test_indexed_words_are_counted_without_sorting_them(spark):
+    index = Fe.fit_word_index(scattered_words(spark), "neural", "id")
+    assert [r.word for r in index.orderBy("word_id").collect()] == ["a", "d", "z", "c", "b", "e"]
+    assert "SortAggregate" not in index._jdf.queryExecution().toString()
