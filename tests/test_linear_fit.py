@@ -78,3 +78,15 @@ def test_svm_beats_the_majority_and_keeps_weights(spark):
     acc = ((x @ w.T + b).argmax(1) == y).mean()
     assert acc > np.bincount(y).max() / len(y)
     assert all(np.abs(w[c]).max() > 0 for c in range(3))
+
+
+def test_fits_need_no_memory_for_terms_that_documents_lack(spark):
+    last = 400_000_000
+    rows = [(i, last - 1 - i % 2, 1.0) for i in range(12)]
+    vecs = L.sparse_vectors(spark.createDataFrame(rows, "id long, term_id int, weight double"), "id", last)
+    data = spark.range(12).selectExpr("id", "double(id % 2) label_id", "1D w").join(vecs, "id")
+    vocab = spark.createDataFrame([("even", last - 1), ("odd", last - 2), ("none", 7)], "term string, term_id int")
+    for fit in (L.logistic_regression, L.linear_svm):
+        got = {(r.genre, r.term): r.weight for r in fit(data, last, ["A", "B"], vocab, "genre").collect()}
+        assert len(got) == 8 and got["A", "even"] > 0 > got["B", "even"] and got["B", "odd"] > 0 > got["A", "odd"]
+        assert got["A", "none"] == got["B", "none"] == 0
