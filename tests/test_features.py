@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fabula import session
 from fabula.operators import features as Fe
 from fabula.operators import profile as P
 
@@ -64,3 +65,14 @@ def test_indexed_words_are_counted_without_sorting_them(spark):
     index = Fe.fit_word_index(scattered_words(spark), "neural", "id")
     assert [r.word for r in index.orderBy("word_id").collect()] == ["a", "d", "z", "c", "b", "e"]
     assert "SortAggregate" not in index._jdf.queryExecution().toString()
+
+
+def test_large_vocabularies_are_looked_up_without_sorting(spark, monkeypatch):
+    docs = _docs(spark, ["red red fox", "red fox", "red owl", "elk"])
+    counts = Fe.doc_term_counts(Fe.term_lists(docs, "classical", "id"), "id")
+    vocab = Fe.with_idf(Fe.fit_vocabulary(counts, 4, 2, 1.0), 4)
+    want = sorted(Fe.known_term_counts(counts, vocab, "id").collect())
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 2)
+    known = Fe.known_term_counts(counts, vocab, "id")
+    assert sorted(known.collect()) == want
+    assert "SortMergeJoin" not in known._jdf.queryExecution().toString()
